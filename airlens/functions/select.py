@@ -1,10 +1,13 @@
 """Choosing one row per key.
 
 ``pick_one`` keeps, per key, the row that is greatest under an ordering. It is
-an aggregation (``max_by`` over a struct of the ordering columns), so Spark
-reduces each key on the map side before the shuffle: a key with many copies
-(retries, re-delivered responses, a reading repeated in many runs) costs one
-row per map task in the exchange instead of all of its rows.
+an aggregation, ``max`` over one struct whose leading fields are the ordering
+and whose trailing fields are the rest of the row, so Spark reduces each key
+on the map side before the shuffle: a key with many copies (retries,
+re-delivered responses, a reading repeated in many runs) costs one row per map
+task in the exchange instead of all of its rows. Rows equal on the ordering
+are told apart by their remaining fields, so the choice never depends on the
+order rows arrive in.
 """
 
 from collections.abc import Sequence
@@ -24,9 +27,9 @@ def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranked = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)])
-    picked = F.max_by(F.struct(*[F.col(c) for c in rest]), ranked).alias("_pick")
-    out = df.groupBy(*keys).agg(picked, *extra_aggs)
+    ranked = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
+                      *[F.col(c) for c in rest])
+    out = df.groupBy(*keys).agg(F.max(ranked).alias("_pick"), *extra_aggs)
     extra_names = [c for c in out.columns if c not in keys and c != "_pick"]
     return out.select(*keys, *[F.col("_pick")[c].alias(c) for c in rest], *extra_names)
 

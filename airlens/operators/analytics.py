@@ -140,7 +140,7 @@ def approx_percentiles(history: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p98")))
 
 
-def approx_distinct_sensors(history: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_sensors(history: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct sensors and locations with a value per City and day.
 
     HyperLogLog++ sketches (relative standard deviation ``rsd``) replace
