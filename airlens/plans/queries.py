@@ -225,3 +225,20 @@ def exceedance_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def value_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.value_outliers(_t(spark, folder, "readings_history"))
+
+
+# -------------------------------------------------------------------- models
+
+def location_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from airlens.models.profiles import location_clusters as clusters
+    return clusters(_t(spark, folder, "readings_history"))
+
+
+def level_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from airlens.models.profiles import level_forecast as forecast
+    return forecast(_t(spark, folder, "readings_history"))
+
+
+def anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    from airlens.models.profiles import anomaly_scores as scores
+    return scores(_t(spark, folder, "readings_history"))

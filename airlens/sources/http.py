@@ -34,14 +34,15 @@ RESPONSE_FIELDS = [
     T.StructField("fetched_at", T.TimestampType()),
 ]
 
-# A transport takes (url, headers, timeout_seconds) and returns
-# (status, body); it raises on a transport failure (no response).
-Transport = Callable[[str, dict, float], tuple]
+# A transport takes (request, headers, timeout_seconds), where request is the
+# request row as a dict with at least "url", and returns (status, body); it
+# raises on a transport failure (no response).
+Transport = Callable[[dict, dict, float], tuple]
 
 
-def urllib_transport(url: str, headers: dict, timeout: float) -> tuple:
+def urllib_transport(request: dict, headers: dict, timeout: float) -> tuple:
     """Send one GET request with the standard library."""
-    req = urllib.request.Request(url, headers=headers, method="GET")
+    req = urllib.request.Request(request["url"], headers=headers, method="GET")
     try:
         with urllib.request.urlopen(req, timeout=timeout) as resp:
             return resp.status, resp.read().decode("utf-8", errors="replace")
@@ -50,17 +51,17 @@ def urllib_transport(url: str, headers: dict, timeout: float) -> tuple:
 
 
 def _fetch_batches(transport: Transport, headers: dict, timeout: float, retries: int,
-                   backoff: float, url_col: str):
+                   backoff: float, keep: list):
     retryable = {429, 500, 502, 503, 504}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             statuses, bodies, errors, times = [], [], [], []
-            for url in batch[url_col]:
+            for request in batch.to_dict("records"):
                 status = body = error = None
                 for attempt in range(retries + 1):
                     try:
-                        status, body = transport(url, headers, timeout)
+                        status, body = transport(request, headers, timeout)
                         error = None if status == 200 else f"HTTP {status}"
                     except Exception as e:  # the failure is recorded, not raised
                         status, body, error = None, None, f"{type(e).__name__}: {e}"
@@ -73,6 +74,7 @@ def _fetch_batches(transport: Transport, headers: dict, timeout: float, retries:
                 errors.append(error)
                 times.append(pd.Timestamp.now(tz="UTC"))
             out = batch.copy()
+            out = out[[c for c in out.columns if c in keep]]
             out["status"] = pd.array(statuses, dtype="Int32")
             out["body"] = bodies
             out["error"] = errors
@@ -84,18 +86,23 @@ def _fetch_batches(transport: Transport, headers: dict, timeout: float, retries:
 def fetch_responses(requests: DataFrame, api_key: str | None, *,
                     transport: Transport | None = None, concurrency: int = 8,
                     timeout: float = 30.0, retries: int = 2, backoff: float = 1.0,
-                    url_col: str = "url") -> DataFrame:
-    """Send a GET for each request row; add status, body, error, fetched_at.
+                    keep: list | None = None) -> DataFrame:
+    """Send a GET for each request row; add status, body, error, fetched_at
+    and a response_id derived from the URL and the fetch time.
 
     A missing API key fails here, before any request is planned. The key
     only lives inside the task closure, never in a column or an error text.
+    ``keep`` lists the request columns to carry into the result (all by
+    default).
     """
     if not api_key:
         raise ValueError("an API key is required to call the air-quality API")
     headers = {API_KEY_HEADER: api_key, "Accept": "application/json"}
-    schema = T.StructType(list(requests.schema.fields) + RESPONSE_FIELDS)
-    fn = _fetch_batches(transport or urllib_transport, headers, timeout, retries, backoff, url_col)
-    return requests.repartition(concurrency).mapInPandas(fn, schema)
+    keep = keep or requests.columns
+    schema = T.StructType([f for f in requests.schema.fields if f.name in keep] + RESPONSE_FIELDS)
+    fn = _fetch_batches(transport or urllib_transport, headers, timeout, retries, backoff, keep)
+    fetched = requests.repartition(concurrency).mapInPandas(fn, schema)
+    return fetched.withColumn("response_id", F.xxhash64("url", "fetched_at"))
 
 
 def latest_requests(watchlist: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
@@ -111,3 +118,47 @@ def page_requests(pages: DataFrame, base_url: str = DEFAULT_BASE_URL,
     return pages.withColumn("url", F.format_string(
         f"{base_url.rstrip('/')}/locations?limit={page_size}&page=%d&order_by=id"
         f"&sort_order=asc&countries_id=%d", F.col("page"), F.col("country_id")))
+
+
+def scan_latest(watchlist: DataFrame, api_key: str | None, run_id: str, output: str, *,
+                transport: Transport | None = None, base_url: str = DEFAULT_BASE_URL,
+                concurrency: int = 8) -> None:
+    """Fetch the latest endpoint once per watched location and store the raw
+    responses under ``output`` as the ``run_id`` partition (replacing only it)."""
+    requests = latest_requests(watchlist, base_url)
+    fetched = fetch_responses(requests, api_key, transport=transport, concurrency=concurrency)
+    (fetched.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(output))
+
+
+def scan_locations(spark, country_ids, api_key: str | None, crawl_id: str, output: str, *,
+                   transport: Transport | None = None, base_url: str = DEFAULT_BASE_URL,
+                   page_size: int = 1000, concurrency: int = 8) -> None:
+    """Page through the location listing of the given countries.
+
+    Page 1 of every country is fetched and stored first; its metadata plans
+    the remaining pages, which are fetched and stored next to it. Stored
+    responses are read back rather than re-fetched, so page 1 is requested
+    once. Everything lands under ``output`` as the ``crawl_id`` partition.
+    """
+    from airlens.operators.catalog import plan_pages
+
+    def store(df: DataFrame, mode: str) -> None:
+        (df.withColumn("crawl_id", F.lit(crawl_id)).write.mode(mode)
+         .option("partitionOverwriteMode", "dynamic").partitionBy("crawl_id").parquet(output))
+
+    countries = spark.createDataFrame([(int(c),) for c in country_ids], "country_id BIGINT")
+    first = page_requests(countries.withColumn("page", F.lit(1).cast("bigint")), base_url, page_size)
+    store(fetch_responses(first, api_key, transport=transport, concurrency=concurrency), "overwrite")
+    stored = read_stored(spark, output, "crawl_id").filter(F.col("crawl_id") == crawl_id)
+    later = plan_pages(stored).filter(F.col("page") > 1).select("country_id", "page")
+    rest = page_requests(later, base_url, page_size)
+    store(fetch_responses(rest, api_key, transport=transport, concurrency=concurrency), "append")
+
+
+def read_stored(spark, output: str, partition: str) -> DataFrame:
+    """Read stored responses back, keeping the partition column as text."""
+    sample = spark.read.parquet(output)
+    fields = [f for f in sample.schema.fields if f.name != partition]
+    return spark.read.schema(T.StructType(fields + [T.StructField(partition, T.StringType())])) \
+        .parquet(output)
