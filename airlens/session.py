@@ -1,10 +1,14 @@
-"""A Spark session configured for the air-quality jobs.
+"""A Spark session configured for the library's jobs, and its scratch storage.
 
 Adaptive query execution re-plans joins and shuffle partition counts from
 measured sizes and splits skewed join partitions; the session time zone is
 UTC so that timestamps print as the UTC instants the data describes.
 """
 
+import tempfile
+import uuid
+from functools import lru_cache
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -27,13 +31,21 @@ def build_session(app_name: str = "airlens", master: str | None = None,
     return builder.getOrCreate()
 
 
+@lru_cache(maxsize=1)
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="airlens-")
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
-    """A folder under the cluster's shared checkpoint location.
+    """A new path for one job's intermediate data, under ``spark.checkpoint.dir``.
 
-    Jobs that need scratch storage (checkpoints, staged tables) use the folder
-    named by ``spark.checkpoint.dir``; there is no machine-local fallback.
+    Every executor must reach that folder, so a session on a cluster has to name
+    it; only a session inside one process falls back to a local temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return f"{root.rstrip('/')}/{name}"
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = _local_root()
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
