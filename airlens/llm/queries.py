@@ -1,8 +1,9 @@
 """One query per training-data operator, applied to the stored tables of a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airlens.llm import byte_bpe, packing, token_counts
+from airlens.llm import byte_bpe, packing, repeats, token_counts
 from airlens.llm.common import tokenizer_file
 
 
@@ -26,3 +27,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"),
                                   tokenizer_file("byte_bpe_50k.json"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that earlier documents hold."""
+    return repeats.remove_repeats(_table(spark, folder, "documents")).select(
+        "document.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
