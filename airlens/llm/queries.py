@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import byte_bpe, packing, repeats, token_counts
+from airlens.llm import byte_bpe, packing, repeats, simhash, token_counts
 from airlens.llm.common import tokenizer_file
 
 
@@ -33,3 +33,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that earlier documents hold."""
     return repeats.remove_repeats(_table(spark, folder, "documents")).select(
         "document.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-identical texts that each document belongs to."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"))
