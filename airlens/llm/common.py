@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from airlens.session import shared_folder
 
@@ -21,8 +22,14 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def extended(frame: DataFrame, **columns: str) -> StructType:
+    """The schema of ``frame`` with further columns, given by name and type."""
+    return StructType([*frame.schema.fields, *StructType.fromDDL(
+        ", ".join(f"{name} {kind}" for name, kind in columns.items())).fields])
+
+
 def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch],
-                schema: str) -> DataFrame:
+                schema: str | StructType) -> DataFrame:
     """Apply ``function`` to every Arrow batch of ``frame``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

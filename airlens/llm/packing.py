@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from airlens.llm.byte_bpe import SPLIT_PATTERN, byte_characters
-from airlens.llm.common import map_batches, stored, texts_of
+from airlens.llm.common import extended, map_batches, stored, texts_of
 
 #: Pieces that one task packs.
 GROUP_PIECES = 20_000
@@ -119,8 +119,8 @@ def pack(pieces: DataFrame, limit: int = 1024) -> DataFrame:
         sequence += TaskContext.get().partitionId() << 32
         yield from (table.append_column("sequence_id", pa.array(sequence))
                     .append_column("offset", pa.array(offset)).to_batches())
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    return pieces.repartition(groups).mapInArrow(run, schema)
+    return pieces.repartition(groups).mapInArrow(
+        run, extended(pieces, sequence_id="long", offset="long"))
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, limit: int = 1024) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import byte_bpe, packing, repeats, simhash, token_counts
+from airlens.llm import byte_bpe, packing, repeats, sharding, simhash, token_counts, toxicity
 from airlens.llm.common import tokenizer_file
 
 
@@ -38,3 +38,17 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-identical texts that each document belongs to."""
     return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled ones not held out."""
+    documents = _table(spark, folder, "documents")
+    network = toxicity.learn(documents, _table(spark, folder, "labels"))
+    return toxicity.score_documents(documents, network).select(
+        "document.doc_id", toxicity.is_held_out("document.doc_id").alias("held_out"),
+        "score", "predicted")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document, none over 64 MB of text."""
+    return sharding.assign_shards(_table(spark, folder, "documents"))

@@ -23,6 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlens.llm.common import extended
+
 WINDOW = 13
 BLOCK = (WINDOW + 1) // 2
 #: Odd factor of the rolling sums; sums wrap at 64 bits.
@@ -217,6 +219,5 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     windows = by_part.cogroup(grouped(hits, "part")).applyInArrow(
         _send_windows(buckets), "bucket int, part int, hashes binary, ids binary")
     earlier = grouped(windows, "bucket").applyInArrow(_match_windows, "part int, hashes binary")
-    schema = (parts.select("document").schema
-              .add("n_words", "long").add("n_removed", "long").add("kept", "string"))
+    schema = extended(parts.select("document"), n_words="long", n_removed="long", kept="string")
     return by_part.cogroup(grouped(earlier, "part")).applyInArrow(_remove, schema)
