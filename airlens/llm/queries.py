@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import byte_bpe, packing, repeats, sharding, simhash, token_counts, toxicity
+from airlens.llm import (byte_bpe, exact_search, multi_index, packing, repeats, sharding, simhash,
+                         token_counts, toxicity)
 from airlens.llm.common import tokenizer_file
 
 
@@ -52,3 +53,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of each document, none over 64 MB of text."""
     return sharding.assign_shards(_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty near neighbours for every twentieth vector."""
+    return multi_index.nearest_neighbours(_table(spark, folder, "embeddings"))
+
+
+def highest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest whole-number inner products for every fiftieth vector."""
+    return exact_search.top_products(_table(spark, folder, "embeddings"))
