@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import (byte_bpe, exact_search, multi_index, packing, repeats, sharding, simhash,
-                         token_counts, toxicity)
+from airlens.llm import (byte_bpe, exact_search, licences, multi_index, packing, repeats, sharding,
+                         simhash, token_counts, toxicity)
 from airlens.llm.common import tokenizer_file
 
 
@@ -63,3 +63,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def highest_products(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest whole-number inner products for every fiftieth vector."""
     return exact_search.top_products(_table(spark, folder, "embeddings"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph of a document that states a licence, with its family."""
+    return licences.find_licences(_table(spark, folder, "documents"))
