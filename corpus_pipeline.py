@@ -33,9 +33,11 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Cut passages that earlier documents hold; other texts stay exactly as they are."""
     left = repeats.remove_repeats(docs)
     text = F.when(F.col("n_removed") == 0, F.col("document.text")).otherwise(F.col("kept"))
-    return left.select(*(text.alias(name) if name == "text" else F.col("document")[name]
-                         if name != "n_chars" else F.coalesce(F.length(text), F.lit(0))
-                         .cast(docs.schema[name].dataType).alias(name) for name in docs.columns))
+    changed = {"text": text}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return left.select(*(changed.get(name, F.col("document")[name]).alias(name)
+                         for name in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
