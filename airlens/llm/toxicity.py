@@ -185,13 +185,20 @@ def text_windows(numbers: np.ndarray) -> np.ndarray:
     return padded[starts[:, None] + np.arange(WINDOW)]
 
 
-def _evidence(slots: np.ndarray, texts: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
+def _runs_of(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the runs of some words, and their number for each word."""
+    sizes = ends[words + 1] - ends[words]
+    return np.repeat(ends[words] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
+
+
+def _evidence(slots: Iterator[np.ndarray], toxic: np.ndarray, size: int) -> np.ndarray:
     """How much likelier each slot occurs in a toxic text, as a smoothed log ratio."""
-    pairs = np.unique(slots * len(toxic) + texts)
-    slot, label = pairs // len(toxic), toxic[pairs % len(toxic)]
-    bad, good = np.bincount(slot, label, size), np.bincount(slot, 1 - label, size)
-    ratio = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((1 - toxic).sum() + 1))
-    return np.where(bad + good > 0, np.clip(ratio, -1, 4), 0).astype(np.float32)
+    texts = np.zeros((2, size))
+    for label, own in zip(toxic.astype(int), slots, strict=True):
+        texts[label, np.unique(own)] += 1
+    share = (texts + 0.5) / (np.bincount(toxic.astype(int), minlength=2)[:, None] + 1)
+    ratio = np.clip(np.log(share[1] / share[0]), -1, 4)
+    return np.where(texts.sum(axis=0) > 0, ratio, 0).astype(np.float32)
 
 
 def train(texts: list[str], toxic: np.ndarray, epochs: int = 4, seed: int = 7) -> Network:
@@ -201,13 +208,11 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = 4, seed: int = 7) -
     numbers = [np.array([known.setdefault(word, len(known)) for word in words_of(text)], np.int64)
                for text in texts]
     words, runs, owner = word_slots(list(known))
-    text_of = np.repeat(np.arange(len(texts)), [len(x) for x in numbers])
-    flat, ends = np.concatenate(numbers), np.searchsorted(owner, np.arange(len(known) + 1))
-    counts = np.diff(ends)[flat]
-    places = np.repeat(ends[flat] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    ends = np.searchsorted(owner, np.arange(len(known) + 1))
     toxic = toxic.astype(np.float32)
-    network.weights["words"][:, 0] = _evidence(words[flat], text_of, toxic, WORD_SLOTS)
-    network.weights["runs"][:, 0] = _evidence(runs[places], np.repeat(text_of, counts), toxic, RUN_SLOTS)
+    network.weights["words"][:, 0] = _evidence((words[x] for x in numbers), toxic, WORD_SLOTS)
+    network.weights["runs"][:, 0] = _evidence(
+        (runs[_runs_of(np.unique(x), ends)[0]] for x in numbers), toxic, RUN_SLOTS)
     windows = [text_windows(x) for x in numbers]
     everything, bounds = np.concatenate(windows), np.cumsum([0, *map(len, windows)])
     first = network.vectors((words, runs, owner))
@@ -231,10 +236,9 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = 4, seed: int = 7) -
             used, index = np.unique(everything[part[:, 0]], return_inverse=True)
             index = index.reshape(len(part), WINDOW) - (used[0] < 0)
             used = used[used >= 0]
-            sizes = ends[used + 1] - ends[used]
-            own = np.repeat(ends[used] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            grad = network.gradients((words[used], runs[own], np.repeat(np.arange(len(used)), sizes)),
-                                     index, toxic[part[:, 1]])
+            own, sizes = _runs_of(used, ends)
+            slots = words[used], runs[own], np.repeat(np.arange(len(used)), sizes)
+            grad = network.gradients(slots, index, toxic[part[:, 1]])
             step += 1
             for name, value in grad.items():
                 mean, square = moments[name]
