@@ -34,7 +34,8 @@ def usable_vectors(embeddings: DataFrame, allow_zero: bool = True) -> DataFrame:
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """The vectors of an Arrow column as the rows of a matrix."""
     flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    values = flat.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(column), len(values) // max(1, len(column)))
 
 
 def best(scores: np.ndarray, k: int) -> np.ndarray:

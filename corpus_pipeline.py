@@ -25,8 +25,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the smallest id of each group of near-identical texts."""
     groups = simhash.near_duplicates(docs)
     first = groups.where("doc_id = component_id OR doc_id IS NULL").select("doc_id").distinct()
-    return docs.join(first.withColumnRenamed("doc_id", "kept"), F.col("doc_id").eqNullSafe(F.col("kept")),
-                     "left_semi")
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
