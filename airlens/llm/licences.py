@@ -11,7 +11,6 @@ notice is reported as an unknown licence.
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airlens.llm.common import map_batches, texts_of
 
@@ -128,21 +127,21 @@ class Classifier:
         return max(len(found & pairs) / len(pairs) for pairs, i in self.pairs if i == family)
 
 
-def train(documents: DataFrame, sample_texts: int = 300) -> Classifier:
+def train(documents: DataFrame, sample_texts: int = 300, paragraphs: int = 1_500) -> Classifier:
     """Fit the classifier; ``sample_texts`` texts show what other prose looks like.
 
-    Sampled paragraphs that hold most of a notice are left out.
+    Up to ``paragraphs`` of them are used, without those that hold most of a notice.
     """
     rows = documents.select("text").where("text IS NOT NULL").limit(sample_texts).toLocalIterator()
     pairs = [set(zip(words, words[1:], strict=False))
              for texts in NOTICES.values() for words in map(words_of, texts)]
     other = []
-    for paragraph in (line for row in rows for line in row.text.split("\n")[:20]):
+    for paragraph in (line for row in rows for line in row.text.split("\n")):
         words = words_of(paragraph)
         found = set(zip(words, words[1:], strict=False))
         if all(len(found & pair) < 0.5 * len(pair) for pair in pairs):
             other.append(paragraph)
-    return Classifier(other[:1_500] + 5 * OTHER_PROSE)
+    return Classifier(other[:paragraphs] + 5 * OTHER_PROSE)
 
 
 def find_licences(documents: DataFrame, threshold: float = 0.5, agreement: float = 0.6) -> DataFrame:
@@ -171,5 +170,5 @@ def find_licences(documents: DataFrame, threshold: float = 0.5, agreement: float
             [batch.column("doc_id").take(pa.array(rows, pa.int64())),
              *(pa.array(values, kind) for values, kind in zip(columns, kinds, strict=True))],
             ["doc_id", "paragraph", "family", "probability", "agreement"])
-    return map_batches(documents.select("doc_id", F.col("text")), run,
+    return map_batches(documents.select("doc_id", "text"), run,
                        "doc_id long, paragraph int, family string, probability double, agreement double")

@@ -13,7 +13,6 @@ from functools import lru_cache
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airlens.llm.common import Cache, map_batches, texts_of
 
@@ -66,8 +65,7 @@ def frequent_parts(documents: DataFrame, model_path: str, sample_texts: int = 2_
     The table only saves work: any sample gives the same counts of documents.
     """
     counts: Counter[str] = Counter()
-    sample = documents.select(F.substring("text", 1, 10_000).alias("text"))
-    for row in sample.limit(sample_texts).toLocalIterator():
+    for row in documents.select("text").limit(sample_texts).toLocalIterator():
         counts.update(part for part in parts_of(row.text or "") if len(part) <= 64)
     lengths = _lengths(model_path)
     return {part: lengths.encode_part(part) for part, _ in counts.most_common(entries)}
