@@ -132,7 +132,7 @@ def train(documents: DataFrame, sample_texts: int = 300, paragraphs: int = 1_500
 
     Up to ``paragraphs`` of them are used, without those that hold most of a notice.
     """
-    rows = documents.select("text").where("text IS NOT NULL").limit(sample_texts).toLocalIterator()
+    rows = documents.select("text").where("text IS NOT NULL").take(sample_texts)
     pairs = [set(zip(words, words[1:], strict=False))
              for texts in NOTICES.values() for words in map(words_of, texts)]
     other = []

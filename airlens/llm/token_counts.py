@@ -65,7 +65,7 @@ def frequent_parts(documents: DataFrame, model_path: str, sample_texts: int = 2_
     The table only saves work: any sample gives the same counts of documents.
     """
     counts: Counter[str] = Counter()
-    for row in documents.select("text").limit(sample_texts).toLocalIterator():
+    for row in documents.select("text").take(sample_texts):
         counts.update(part for part in parts_of(row.text or "") if len(part) <= 64)
     lengths = _lengths(model_path)
     return {part: lengths.encode_part(part) for part, _ in counts.most_common(entries)}
