@@ -80,19 +80,22 @@ def location_clusters(history: DataFrame, k: int = 4, seed: int = 7,
 def level_forecast(history: DataFrame, lags: int = 3) -> DataFrame:
     """Next-day mean level per City, parameter and unit.
 
-    Features are the previous ``lags`` daily means and the mean of the last
-    seven; a linear model without intercept (so it scales with each series)
-    is fitted on every series' history, and each series' newest day gives the
-    forecast for the day after it.
+    Features are the last ``lags`` daily means and the mean of the last seven;
+    a linear model without intercept (so it scales with each series) is fitted
+    on the days that have a measured next day, and each series' newest day gives
+    the forecast for the day after it. Where the history is shorter than the
+    features reach, its oldest level stands in, so every series has a forecast.
     """
     daily = (timed_measurements(history).filter(F.col("value").isNotNull())
              .groupBy("City", "parameter", "unit", "day").agg(F.avg("value").alias("level")))
     series = Window.partitionBy("City", "parameter", "unit").orderBy("day")
     feats = daily
     for i in range(lags):
-        feats = feats.withColumn(f"lag{i}", F.lag("level", i).over(series))
+        feats = feats.withColumn(f"lag{i}", F.coalesce(F.lag("level", i).over(series),
+                                                       F.col(f"lag{i - 1}") if i else F.col("level")))
     feats = feats.withColumn("mean7", F.avg("level").over(series.rowsBetween(-6, 0)))
-    feats = feats.withColumn("target", F.lead("level").over(series)) \
+    next_day = F.lead("day").over(series) == F.date_add("day", 1)
+    feats = feats.withColumn("target", F.when(next_day, F.lead("level").over(series))) \
         .withColumn("_last", F.lead("day").over(series).isNull())
     inputs = [f"lag{i}" for i in range(lags)] + ["mean7"]
     # Daily rows per series: small, kept for the solver's passes.

@@ -133,7 +133,7 @@ def approx_percentiles(history: DataFrame, accuracy: int = 10_000) -> DataFrame:
     Each group keeps a bounded quantile sketch (relative rank error about
     1 / ``accuracy``), merged across tasks; ``n`` is exact.
     """
-    m = measurements(history).filter(F.col("value").isNotNull())
+    m = measurements(history.filter(F.col("value").isNotNull()))
     q = F.percentile_approx("value", [0.5, 0.9, 0.98], accuracy)
     return (m.groupBy("City", "parameter", "unit").agg(F.count("value").alias("n"), q.alias("_q"))
             .select("City", "parameter", "unit", "n", F.col("_q")[0].alias("p50"),

@@ -154,13 +154,15 @@ def crawl_problems(pages: DataFrame) -> DataFrame:
 def _guarded(df: DataFrame, problems: DataFrame) -> DataFrame:
     """Make ``df`` fail at execution when ``problems`` has rows.
 
-    The count is a scalar subquery evaluated before any row is produced, so a
-    consumer never sees a partial catalog.
+    The check is a row of its own that is never returned, so it also runs when
+    ``df`` is empty.
     """
     n_bad = problems.select(F.count("*")).scalar()
     stop = F.raise_error(F.concat(F.lit("incomplete crawl: "), n_bad.cast("string"),
                                   F.lit(" needed pages have no usable response")))
-    return df.filter(F.when(n_bad > 0, stop.cast("boolean")).otherwise(F.lit(True)))
+    check = df.sparkSession.range(1).filter(
+        F.when(n_bad > 0, stop.cast("boolean")).otherwise(F.col("id") < 0))
+    return df.union(check.select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema)))
 
 
 def newest_crawl(pages: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def response_kind(status: Column, body: Column, parsed: Column) -> Column:
     """Classify one response as ``ok`` or one kind of failure."""
     corrupt = parsed["_corrupt_record"]
     return (F.when(status.isNull() | (status != 200), F.lit(FETCH_ERROR))
-            .when(parsed.isNull(), F.lit(MALFORMED))
+            .when(parsed.isNull() | ~F.endswith(F.regexp_replace(body, r"\s+$", ""), F.lit("}")),
+                  F.lit(MALFORMED))
             .when(parsed["results"].isNotNull(), F.lit(OK))
             .when(corrupt.isNull(), F.lit(MISSING_RESULTS))
             .when(F.json_object_keys(body).isNull(), F.lit(MALFORMED))

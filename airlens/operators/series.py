@@ -19,13 +19,10 @@ def hourly_series_filled(history: DataFrame, max_age_hours: int = 48) -> DataFra
     two neighbouring rows of a series.
     """
     keys = ["location_id", "sensor_id"]
-    m = (dedup_measurements(history).filter(F.col("value").isNotNull())
-         .select(*keys, "value", utc_instant("datetime_utc").alias("_at"),
-                 run_instant("run_id").alias("_run_at")))
-    age = F.unix_seconds("_run_at") - F.unix_seconds("_at")
-    kept = m.filter(F.col("_at").isNotNull() & F.col("_run_at").isNotNull()
-                    & (age >= 0) & (age <= max_age_hours * HOUR_SECONDS))
-    hourly = (kept.withColumn("hour", utc_hour("_at"))
+    age = F.unix_seconds(run_instant("run_id")) - F.unix_seconds(utc_instant("datetime_utc"))
+    fresh = history.filter((age >= 0) & (age <= max_age_hours * HOUR_SECONDS))
+    kept = dedup_measurements(fresh).filter(F.col("value").isNotNull())
+    hourly = (kept.withColumn("hour", utc_hour(utc_instant("datetime_utc")))
               .groupBy(*keys, "hour").agg(F.avg("value").alias("value")))
     order = Window.partitionBy(*keys).orderBy("hour")
     paired = (hourly.withColumn("_next_hour", F.lead("hour").over(order))

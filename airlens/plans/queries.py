@@ -7,7 +7,9 @@ per table) and returns the query's lazy DataFrame; nothing is collected.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.operators import alerts, analytics, catalog, history, readings, responses, series
+from airlens.operators import (alerts, analytics, catalog, coverage, history, readings, responses,
+                               series)
+from airlens.session import shared_folder
 from airlens.tables import load
 
 BASE_URL = "https://api.airdata.example/v3"
@@ -242,3 +244,28 @@ def level_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     from airlens.models.profiles import anomaly_scores as scores
     return scores(_t(spark, folder, "readings_history"))
+
+
+# ------------------------------------------------------------------ coverage
+
+def stamp_run(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.stamp_run(_t(spark, folder, "latest_responses"))
+
+
+def sensor_uptime(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.sensor_uptime(_t(spark, folder, "watchlist"),
+                                  _t(spark, folder, "readings_history"))
+
+
+def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage of both watchlists; the unlisted sensors are stored as a table of their own."""
+    watched = _t(spark, folder, "watchlist").unionByName(_t(spark, folder, "legacy_watchlist"))
+    listing = catalog.sensor_catalog(_t(spark, folder, "location_pages"))
+    (coverage.unlisted_sensors(watched, listing).filter("NOT listed").drop("listed")
+     .write.parquet(shared_folder(spark, "unlisted-sensors")))
+    return coverage.catalog_coverage(watched, listing)
+
+
+def city_exceedance_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.city_exceedance_hours(_t(spark, folder, "readings_history"),
+                                          _t(spark, folder, "alert_limits"))

@@ -15,7 +15,7 @@ WITH d AS (
 , s AS (
   SELECT m.location_id, m.sensor_id, l.parameter, l.unit, l.threshold, m.observed_at, m.value,
          coalesce(m.value > l.threshold, false) AS over
-  FROM m JOIN (SELECT parameter, unit, threshold FROM alert_limits WHERE threshold IS NOT NULL) l ON m.parameter = l.parameter AND m.unit = l.unit
+  FROM m JOIN (SELECT DISTINCT parameter, unit, threshold FROM alert_limits WHERE threshold IS NOT NULL) l ON m.parameter = l.parameter AND m.unit = l.unit
   WHERE m.observed_at IS NOT NULL
 ), e AS (
   SELECT *, sum(CASE WHEN over THEN 0 ELSE 1 END) OVER (PARTITION BY location_id, sensor_id, parameter, unit, threshold

@@ -1,6 +1,9 @@
 -- Hourly series per sensor with gaps filled by linear interpolation.
 WITH d AS (
-  SELECT * FROM readings_history WHERE datetime_utc IS NOT NULL
+  SELECT * FROM readings_history
+  WHERE regexp_matches(datetime_utc, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$') AND regexp_matches(run_id, '^\d{14}$')
+    AND try_strptime(run_id, '%Y%m%d%H%M%S') - try_strptime(datetime_utc, '%Y-%m-%dT%H:%M:%SZ')
+        BETWEEN INTERVAL 0 HOUR AND INTERVAL 48 HOUR
   QUALIFY row_number() OVER (PARTITION BY location_id, sensor_id, datetime_utc
     ORDER BY run_id DESC, value DESC NULLS LAST, datetime_local DESC NULLS LAST, City DESC NULLS LAST,
              location_name DESC NULLS LAST, sensor_name DESC NULLS LAST) = 1

@@ -16,19 +16,20 @@ from pyspark.errors import AnalysisException
 from airlens import schemas
 
 # CSV options shared by the readings writer and reader: RFC 4180 quoting
-# (a quote is escaped by doubling it), outer spaces kept, and null written as
-# an unquoted empty field while an empty string is written as "".
+# (a quote is escaped by doubling it), outer spaces kept, null written as \N
+# and an empty string as "".
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "encoding": "UTF-8",
     "multiLine": "true",
 }
+CSV_WRITE = {**CSV_OPTIONS, "emptyValue": '""'}
+CSV_READ = {**CSV_OPTIONS, "emptyValue": ""}
 
 
 class MissingInputError(FileNotFoundError):
@@ -76,11 +77,11 @@ def write_readings(readings: DataFrame, path: str, single_file: bool = False) ->
     out = readings.select(*schemas.READING_COLUMNS)
     if single_file:
         out = out.repartition(1).sortWithinPartitions("location_id", "sensor_id")
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**CSV_WRITE).csv(path)
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.READINGS).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schemas.READINGS).options(**CSV_READ).csv(path)
 
 
 def write_snapshot(history: DataFrame, root: str, fmt: str = "parquet") -> None:
@@ -89,13 +90,13 @@ def write_snapshot(history: DataFrame, root: str, fmt: str = "parquet") -> None:
     Dynamic partition overwrite replaces exactly the runs present in
     ``history`` and leaves every other run's partition untouched, so writing
     a run again is idempotent. Rows are clustered by run before the write so
-    that each run's rows land in few files.
+    that each run's rows land in few files; a large run is split over several.
     """
-    out = history.select(*schemas.HISTORY_COLUMNS).repartition("run_id")
+    out = history.select(*schemas.HISTORY_COLUMNS).hint("rebalance", "run_id")
     writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("run_id"))
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(root)
+        writer.options(**CSV_WRITE).csv(root)
     else:
         writer.format(fmt).save(root)
 
@@ -111,7 +112,7 @@ def read_history(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFr
     schema = schemas.READINGS
     reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS).format("csv")
+        reader = reader.options(**CSV_READ).format("csv")
     else:
         reader = reader.format(fmt)
     df = reader.load(root)

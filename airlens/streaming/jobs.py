@@ -39,6 +39,13 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 # -------------------------------------------------------------- readings
 
+def read_streamed(spark: SparkSession, path: str) -> DataFrame:
+    """Readings or failures that ``stream_latest_readings`` has stored."""
+    return (spark.read.option("mergeSchema", "false").parquet(path)
+            .withColumn("run_id", F.col("run_id").cast("string"))
+            .filter(F.col("location_id").isNotNull()))
+
+
 def stream_latest_readings(spark: SparkSession, watchlist: DataFrame, source: str,
                            checkpoint: str, archive: str, output: str, failures: str,
                            files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
@@ -51,6 +58,10 @@ def stream_latest_readings(spark: SparkSession, watchlist: DataFrame, source: st
     rows. The runs' failures go to ``failures`` the same way. Appending a
     replayed batch to the archive again only adds identical copies, which
     the per-location choice already ignores.
+
+    Every touched run also gets a row without a ``location_id``, so that a run
+    left without readings or failures replaces its partition too. Read both
+    tables with ``read_streamed``, which leaves those rows out.
     """
     archive_schema = schemas.LATEST_RESPONSES
 
@@ -58,10 +69,12 @@ def stream_latest_readings(spark: SparkSession, watchlist: DataFrame, source: st
         batch = batch.persist()
         batch.write.mode("append").partitionBy("run_id").parquet(archive)
         touched = batch.select("run_id").distinct()
-        so_far = (spark.read.schema(archive_schema).parquet(archive)
-                  .join(touched, "run_id", "left_semi"))
-        files.write_snapshot(readings.readings_of_runs(watchlist, so_far), output)
-        write_partitions(latest_failures(so_far), failures, "run_id")
+        runs = [row.run_id for row in touched.collect()]  # bounded by the schedule of runs
+        so_far = spark.read.schema(archive_schema).parquet(archive).filter(F.col("run_id").isin(runs))
+        files.write_snapshot(readings.readings_of_runs(watchlist, so_far)
+                             .unionByName(touched, allowMissingColumns=True), output)
+        write_partitions(latest_failures(so_far).unionByName(touched, allowMissingColumns=True),
+                         failures, "run_id")
         batch.unpersist()
 
     stream = _source(spark, source, schemas.LATEST_RESPONSES, files_per_batch)
@@ -200,19 +213,14 @@ _CLASSIFIED = T.StructType([T.StructField("response_id", T.LongType()),
 
 
 def stream_failure_monitor(spark: SparkSession, source: str, checkpoint: str, output: str,
-                           files_per_batch: int = 1, redelivery_delay: str = "1 day",
-                           available_now: bool = True) -> StreamingQuery:
-    """Classify arriving responses; keep each response once.
-
-    Re-delivered copies carry the same ``fetched_at``, so deduplication within
-    a watermark on it keeps the state bounded while still dropping copies,
-    across restarts too (the state is checkpointed). Each batch's classified
-    responses go to a ledger partition keyed by the batch id.
+                           files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Classify arriving responses, however late they come.
+
+    Each batch's classified responses go to a ledger partition keyed by the
+    batch id; ``read_failure_counts`` counts re-delivered copies once.
     """
     stream = _source(spark, source, schemas.LATEST_RESPONSES, files_per_batch)
-    once = (stream.withWatermark("fetched_at", redelivery_delay)
-            .dropDuplicatesWithinWatermark(["response_id"]))
-    classified = classify_latest(once).select("response_id", "run_id", "location_id", "kind")
+    classified = classify_latest(stream).select("response_id", "run_id", "location_id", "kind")
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch.dropDuplicates(["response_id"]), output, epoch_id)
