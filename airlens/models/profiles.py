@@ -81,9 +81,9 @@ def level_forecast(history: DataFrame, lags: int = 3) -> DataFrame:
     """Next-day mean level per City, parameter and unit.
 
     Features are the last ``lags`` daily means and the mean of the last seven;
-    a linear model without intercept (so it scales with each series) is fitted
-    on the days that have a measured next day, and each series' newest day gives
-    the forecast for the day after it. Where the history is shorter than the
+    a linear model of the change to the next day, without intercept (so it scales
+    with each series), is fitted on the days that have a measured next day, and
+    each series' newest day gives the forecast for the day after it. Where the history is shorter than the
     features reach, its oldest level stands in, so every series has a forecast.
     """
     daily = (timed_measurements(history).filter(F.col("value").isNotNull())
@@ -95,7 +95,7 @@ def level_forecast(history: DataFrame, lags: int = 3) -> DataFrame:
                                                        F.col(f"lag{i - 1}") if i else F.col("level")))
     feats = feats.withColumn("mean7", F.avg("level").over(series.rowsBetween(-6, 0)))
     next_day = F.lead("day").over(series) == F.date_add("day", 1)
-    feats = feats.withColumn("target", F.when(next_day, F.lead("level").over(series))) \
+    feats = feats.withColumn("target", F.when(next_day, F.lead("level").over(series) - F.col("level"))) \
         .withColumn("_last", F.lead("day").over(series).isNull())
     inputs = [f"lag{i}" for i in range(lags)] + ["mean7"]
     # Daily rows per series: small, kept for the solver's passes.
@@ -103,12 +103,12 @@ def level_forecast(history: DataFrame, lags: int = 3) -> DataFrame:
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     train = assembler.transform(complete.filter(F.col("target").isNotNull()))
     model = LinearRegression(featuresCol="features", labelCol="target", fitIntercept=False,
-                             regParam=0.01).fit(train)
+                             regParam=0.0).fit(train)
     newest = assembler.transform(complete.filter(F.col("_last")))
     return model.transform(newest).select(
         "City", "parameter", "unit", F.col("day").alias("last_day"),
         F.date_add("day", 1).alias("forecast_day"), F.col("level").alias("last_level"),
-        F.col("prediction").alias("forecast"))
+        (F.col("level") + F.col("prediction")).alias("forecast"))
 
 
 def anomaly_scores(history: DataFrame, window_days: int = 7, min_history: int = 6,

@@ -155,7 +155,7 @@ def _guarded(df: DataFrame, problems: DataFrame) -> DataFrame:
     """Make ``df`` fail at execution when ``problems`` has rows.
 
     The check is a row of its own that is never returned, so it also runs when
-    ``df`` is empty.
+    ``df`` is empty. Guard a final result: a join would drop the check unseen.
     """
     n_bad = problems.select(F.count("*")).scalar()
     stop = F.raise_error(F.concat(F.lit("incomplete crawl: "), n_bad.cast("string"),
@@ -209,9 +209,10 @@ def build_watchlist(pages: DataFrame, selection: DataFrame) -> DataFrame:
     Inner join on ``location_id``: unknown ids drop; a location picked twice or
     listed twice repeats.
     """
-    catalog = sensor_catalog(pages)
-    return (catalog.join(selection.select("location_id", "City"), "location_id")
-            .select("location_id", "City", "location_name", "sensors"))
+    catalog = sensor_catalog(pages, guard=False)
+    watched = (catalog.join(selection.select("location_id", "City"), "location_id")
+               .select("location_id", "City", "location_name", "sensors"))
+    return _guarded(watched, crawl_problems(newest_crawl(pages)))
 
 
 def preview_watchlist(watchlist: DataFrame, n: int = 25) -> DataFrame:

@@ -260,7 +260,9 @@ def sensor_uptime(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage of both watchlists; the unlisted sensors are stored as a table of their own."""
     watched = _t(spark, folder, "watchlist").unionByName(_t(spark, folder, "legacy_watchlist"))
-    listing = catalog.sensor_catalog(_t(spark, folder, "location_pages"))
+    pages = _t(spark, folder, "location_pages")
+    catalog.check_complete(pages)
+    listing = catalog.sensor_catalog(pages, guard=False)
     (coverage.unlisted_sensors(watched, listing).filter("NOT listed").drop("listed")
      .write.parquet(shared_folder(spark, "unlisted-sensors")))
     return coverage.catalog_coverage(watched, listing)
