@@ -13,7 +13,8 @@ days.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlens.functions import local_hour, parameter_of, unit_of, utc_day, utc_instant
+from airlens.functions import (local_hour, parameter_of, unit_of, utc_day, utc_hour,
+                               utc_instant)
 from airlens.functions.windows import trailing_stats
 from airlens.operators.history import dedup_measurements
 
@@ -54,9 +55,18 @@ def compare_sensors(history: DataFrame) -> DataFrame:
                     "n", "avg_value", "min_value", "max_value"))
 
 
-def trend(history: DataFrame, by=("sensor_id",)) -> DataFrame:
-    """Daily levels per ``by`` (a sensor by default), parameter and unit."""
-    return timed_measurements(history).groupBy(*by, "parameter", "unit", "day").agg(*levels())
+def trend(history: DataFrame, by=("sensor_id",), grain: str = "day") -> DataFrame:
+    """Levels per ``by`` (a sensor by default), parameter, unit and ``grain``.
+
+    ``grain`` is hour, day, week (by its Monday) or month (by its first day), in
+    UTC, and names the column.
+    """
+    rows = timed_measurements(history)
+    if grain == "hour":
+        rows = rows.withColumn("hour", utc_hour("observed_at"))
+    elif grain != "day":
+        rows = rows.withColumn(grain, F.trunc("day", grain))
+    return rows.groupBy(*by, "parameter", "unit", grain).agg(*levels())
 
 
 def city_daily_levels(history: DataFrame) -> DataFrame:

@@ -140,3 +140,18 @@ def test_run_labels_uptime_and_catalog_coverage(spark):
     listing = spark.createDataFrame([(1, "x", [(7, "other name")])], schemas.CATALOG)
     assert {r.City: tuple(r[1:]) for r in coverage.catalog_coverage(watchlist, listing).collect()} == {
         "A": (2, 1, 0, 0.5), None: (1, 1, 1, 0.0)}
+
+
+def test_trends_by_grain_and_watchlists_by_city(spark):
+    run = "20250920000000"
+    rows = history(spark, [(run, 1, "2025-09-01T05:10:00Z", 1.0), (run, 1, "2025-09-01T05:50:00Z", 3.0),
+                           (run, 1, "2025-09-07T00:00:00Z", 5.0), (run, 1, "2025-09-08T00:00:00Z", 7.0)])
+    counts = {grain: sorted(r.n for r in analytics.trend(rows, grain=grain).collect())
+              for grain in ("hour", "day", "week", "month")}
+    assert counts == {"hour": [1, 1, 2], "day": [1, 1, 2], "week": [1, 3], "month": [4]}
+    results = [{"id": i, "name": "x", "sensors": []} for i in (1, 2)]
+    page = {"response_id": 1, "crawl_id": run, "country_id": 1, "page": 1, "url": "u", "status": 200,
+            "fetched_at": T0, "body": json.dumps({"meta": {"found": 2, "limit": 25}, "results": results})}
+    selection = spark.createDataFrame([(1, "A"), (2, "B")], "location_id long, City string")
+    pages = spark.createDataFrame([page], schemas.LOCATION_PAGES)
+    assert [r.City for r in catalog.build_watchlist(pages, selection, ["B"]).collect()] == ["B"]
