@@ -28,7 +28,7 @@ def _leading(bits: int) -> Column:
 
 
 def _summed(frame: DataFrame, key: str) -> DataFrame:
-    """Bytes and rows by ``key``, and whether splitting can't help or isn't needed."""
+    """Bytes, rows and the lowest and highest hash by ``key``."""
     return frame.groupBy(key).agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n_rows").alias("n_rows"),
                                   F.min("low").alias("low"), F.max("high").alias("high"))
 
