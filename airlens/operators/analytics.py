@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from airlens.functions import (local_hour, parameter_of, unit_of, utc_day, utc_hour,
                                utc_instant)
 from airlens.functions.windows import trailing_stats
-from airlens.operators.history import dedup_measurements
+from airlens.operators.history import dedup_measurements, labelled_measurements
 
 HOUR_MICROS = 3_600_000_000
 DAY_MICROS = 24 * HOUR_MICROS
@@ -165,3 +165,42 @@ def approx_distinct_sensors(history: DataFrame, rsd: float = 0.01) -> DataFrame:
     return rows.groupBy("City", "day").agg(
         F.approx_count_distinct(sensor, rsd).cast("bigint").alias("n_sensors"),
         F.approx_count_distinct("location_id", rsd).cast("bigint").alias("n_locations"))
+
+
+def dashboard_levels(history: DataFrame) -> DataFrame:
+    """Levels of every sensor by UTC hour, day, week (from Monday) and month.
+
+    ``grain`` names the period and ``bucket_start`` is its first instant. Each
+    measurement counts once at every grain.
+    """
+    m = (labelled_measurements(history, ["City", "sensor_name"])
+         .withColumn("observed_at", utc_instant("datetime_utc"))
+         .filter(F.col("observed_at").isNotNull()))
+    day = utc_day("observed_at")
+    starts = {grain: F.timestamp_seconds(F.unix_date(first).cast("bigint") * 86_400)
+              for grain, first in (("day", day), ("week", F.trunc(day, "week")),
+                                   ("month", F.trunc(day, "month")))}
+    buckets = F.array(*(F.struct(F.lit(grain).alias("grain"), start.alias("bucket_start"))
+                        for grain, start in {"hour": utc_hour("observed_at"), **starts}.items()))
+    rows = m.select("City", "location_id", "sensor_id", parameter_of("sensor_name").alias("parameter"),
+                    unit_of("sensor_name").alias("unit"), "value", F.inline(buckets))
+    return rows.groupBy("grain", "bucket_start", "City", "location_id", "sensor_id",
+                        "parameter", "unit").agg(*levels())
+
+
+def sensor_agreement(history: DataFrame) -> DataFrame:
+    """How closely two sensors of one location and name agree where both measured.
+
+    ``correlation`` is null when either sensor's shared values are all the same.
+    """
+    m = labelled_measurements(history, ["sensor_name"]).dropna(subset=["value", "sensor_name"])
+    place = ["location_id", "sensor_name", "datetime_utc"]
+    a = m.select(*place, F.col("sensor_id").alias("sensor_a"), F.col("value").alias("a"))
+    b = m.select(*place, F.col("sensor_id").alias("sensor_b"), F.col("value").alias("b"))
+    shared = a.join(b, place).filter(F.col("sensor_a") < F.col("sensor_b"))
+    varied = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    spread = F.stddev_pop("a") * F.stddev_pop("b")
+    return shared.groupBy("location_id", "sensor_name", "sensor_a", "sensor_b").agg(
+        F.count("*").alias("n"), F.avg("a").alias("avg_a"), F.avg("b").alias("avg_b"),
+        F.avg(F.abs(F.col("a") - F.col("b"))).alias("mean_abs_diff"),
+        F.when(varied, F.try_divide(F.covar_pop("a", "b"), spread)).alias("correlation"))

@@ -203,20 +203,21 @@ def filter_country(pages: DataFrame, country_ids) -> DataFrame:
                                                     "location_name", "sensors")
 
 
-def build_watchlist(pages: DataFrame, selection: DataFrame, cities=None) -> DataFrame:
+def build_watchlist(pages: DataFrame, selection: DataFrame, cities=None,
+                    guard: bool = True) -> DataFrame:
     """Attach the user's City labels to the chosen catalog locations.
 
     With ``cities``, a collection of labels, only their locations are taken.
 
     Inner join on ``location_id``: unknown ids drop; a location picked twice or
-    listed twice repeats.
+    listed twice repeats. ``guard`` works as in ``sensor_catalog``.
     """
     if cities is not None:
         selection = selection.filter(F.col("City").isin(list(cities)))
     catalog = sensor_catalog(pages, guard=False)
     watched = (catalog.join(selection.select("location_id", "City"), "location_id")
                .select("location_id", "City", "location_name", "sensors"))
-    return _guarded(watched, crawl_problems(newest_crawl(pages)))
+    return _guarded(watched, crawl_problems(newest_crawl(pages))) if guard else watched
 
 
 def preview_watchlist(watchlist: DataFrame, n: int = 25) -> DataFrame:

@@ -36,6 +36,24 @@ def dedup_measurements(history: DataFrame, run_stats: bool = False) -> DataFrame
     return pick_one(rows, MEASUREMENT_KEY, _DEDUP_ORDER, extra_aggs=extra)
 
 
+def labelled_measurements(history: DataFrame, labels: Iterable[str]) -> DataFrame:
+    """Measurement keys with ``value`` and ``labels``, each measurement once.
+
+    The newest run wins, then the greatest value, then the smallest labels in
+    the given order; nulls lose each time. Only these columns are shuffled, and
+    copies are combined before each shuffle.
+    """
+    rank = F.struct("run_id", "value")
+    smallest = F.min(F.struct(*(c for name in labels for c in (
+        F.col(name).isNull().alias(f"no_{name}"), F.col(name))))).alias("label")
+    best = (history.filter(F.col("datetime_utc").isNotNull())
+            .groupBy(*MEASUREMENT_KEY, "run_id", "value").agg(smallest)
+            .groupBy(*MEASUREMENT_KEY)
+            .agg(F.max_by(F.struct("value", "label"), rank).alias("best")))
+    return best.select(*MEASUREMENT_KEY, "best.value",
+                       *(F.col("best.label")[name].alias(name) for name in labels))
+
+
 def dedup_history(history: DataFrame) -> DataFrame:
     out = dedup_measurements(history, run_stats=True)
     return out.select("location_id", "sensor_id", "datetime_utc", "location_name", "City",

@@ -9,14 +9,17 @@ driver lost half-way never leaves doubled or missing rows behind.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens import schemas
 from airlens.functions import newest, pick_one
-from airlens.operators import catalog, readings
+from airlens.operators import alerts, analytics, catalog, readings
 from airlens.operators.responses import latest_failures
-from airlens.sources import files
+from airlens.sources import files, http
 
 
 def catalog_job(pages: DataFrame, path: str, single_file: bool = False) -> None:
@@ -59,6 +62,56 @@ def snapshot_run(spark: SparkSession, watchlist: DataFrame, responses: DataFrame
     return files.read_history(spark, root)
 
 
+def collect_readings(spark: SparkSession, watchlist: DataFrame, api_key: str | None, root: str,
+                     started_at: datetime | None = None, **options) -> DataFrame:
+    """Request every watched location once and store the answers as a new run.
+
+    The run id is the start time (now by default) in UTC as ``yyyyMMddHHmmss``.
+    Under ``root``, ``responses`` and ``history`` gain the run as a partition,
+    while ``readings`` (CSV) and ``failures`` hold the newest run only. Failed
+    requests don't stop the job; a missing API key does, before any request.
+    ``options`` go to ``http.scan_latest``. Returns the run's stored readings.
+    """
+    start = (started_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
+    run_id = start.strftime("%Y%m%d%H%M%S")
+    http.scan_latest(watchlist, api_key, run_id, f"{root}/responses", **options)
+    responses = (spark.read.schema(schemas.LATEST_RESPONSES).parquet(f"{root}/responses")
+                 .filter(F.col("run_id") == run_id))
+    readings_job(watchlist, responses, f"{root}/readings", f"{root}/failures")
+    files.write_snapshot(readings.readings_of_runs(watchlist, responses), f"{root}/history")
+    return files.read_history(spark, f"{root}/history").filter(F.col("run_id") == run_id)
+
+
+def city_alert_run(spark: SparkSession, pages: DataFrame, selection: DataFrame,
+                   responses: DataFrame, limits: DataFrame, cities: Collection[str],
+                   root: str) -> DataFrame:
+    """From the location listing to the newest run's alerts for some cities.
+
+    An incomplete crawl raises ``IncompleteCrawlError`` before anything is
+    written. Under ``root`` the job writes the new ``watchlist``, all readings of
+    the run to ``history``, and watched locations without a usable response to
+    ``failures``. Returns the stored readings that exceed a limit.
+    """
+    catalog.check_complete(pages)
+    files.write_watchlist(catalog.build_watchlist(pages, selection, cities, guard=False),
+                          f"{root}/watchlist")
+    watchlist = files.read_watchlist(spark, f"{root}/watchlist")
+    run_id = responses.select(F.max("run_id")).first()[0]
+    current = responses.filter(F.col("run_id") == run_id)
+    files.write_snapshot(readings.readings_of_runs(watchlist, current), f"{root}/history")
+    (latest_failures(current).join(watchlist.select("location_id"), "location_id", "left_semi")
+     .write.mode("overwrite").parquet(f"{root}/failures"))
+    stored = files.read_history(spark, f"{root}/history").filter(F.col("run_id") == run_id)
+    return alerts.threshold_alerts(stored, limits)
+
+
+def dashboard_job(spark: SparkSession, history: DataFrame, path: str) -> DataFrame:
+    """Replace the dashboard's dataset, stored by grain, and read it back."""
+    levels = analytics.dashboard_levels(history)
+    levels.write.mode("overwrite").partitionBy("grain").parquet(path)
+    return spark.read.schema(levels.schema).parquet(path).select(*levels.columns)
+
+
 def _completed_runs(spark: SparkSession, progress: str) -> DataFrame:
     try:
         return spark.read.schema("run_id STRING").parquet(progress)

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from airlens.operators import (alerts, analytics, catalog, coverage, history, readings, responses,
                                series)
+from airlens.plans import jobs
 from airlens.session import shared_folder
 from airlens.tables import load
 
 BASE_URL = "https://api.airdata.example/v3"
+#: Cities whose newest readings ``city_alert_run`` checks.
+ALERT_CITIES = ("Kelmora", "Kelsen", "Ondvas", "Kelpur", "Brikir")
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -208,8 +211,26 @@ def hourly_series_filled(spark: SparkSession, folder: str) -> DataFrame:
     return series.hourly_series_filled(_t(spark, folder, "readings_history"))
 
 
+def dashboard_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's dataset, as stored for it."""
+    return jobs.dashboard_job(spark, _t(spark, folder, "readings_history"),
+                              shared_folder(spark, "dashboard"))
+
+
+def sensor_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sensor_agreement(_t(spark, folder, "readings_history"))
+
+
 # -------------------------------------------------------------------- alerts
 
+def city_alert_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts of the newest run for ``ALERT_CITIES``, from listing to limits."""
+    return jobs.city_alert_run(
+        spark, _t(spark, folder, "location_pages"), _t(spark, folder, "selection"),
+        _t(spark, folder, "latest_responses"), _t(spark, folder, "alert_limits"), ALERT_CITIES,
+        shared_folder(spark, "city-alerts"))
+
+
 def threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.threshold_alerts(_t(spark, folder, "readings_history"),
                                    _t(spark, folder, "alert_limits"))

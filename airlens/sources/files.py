@@ -51,6 +51,25 @@ def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+def write_watchlist(watchlist: DataFrame, path: str) -> None:
+    """Write a watchlist as one JSON array in a single file, replacing the folder.
+
+    Rows become JSON in parallel; one task then writes them in order, without
+    holding them in memory.
+    """
+    names = [f.name for f in schemas.WATCHLIST.fields]
+    rows = watchlist.select(F.to_json(F.struct(*names), {"ignoreNullFields": "false"}).alias("text"),
+                            F.lit(1).alias("part"), "location_id")
+    frame = watchlist.sparkSession.createDataFrame([("[", 0), ("]", 2)], "text string, part int")
+    lines = (rows.unionByName(frame, allowMissingColumns=True)
+             .repartition(1).sortWithinPartitions("part", "location_id", "text")
+             .withColumn("line", F.monotonically_increasing_id()))
+    # The opening bracket is line 0 and the first element line 1.
+    later = (F.col("part") == 1) & (F.col("line") > 1)
+    (lines.select(F.when(later, F.concat(F.lit(","), "text")).otherwise(F.col("text")))
+     .write.mode("overwrite").text(path))
+
+
 def write_catalog(catalog: DataFrame, path: str, single_file: bool = False) -> None:
     """Write the catalog as JSON Lines, replacing the folder.
 

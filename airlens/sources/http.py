@@ -9,7 +9,7 @@ operator reads.
 
 Fetching is a side effect inside a lazy plan: every action on the returned
 DataFrame would send the requests again. Jobs therefore store the responses
-once (``write_responses``) and read them back before parsing.
+once (``scan_latest``, ``scan_locations``) and read them back before parsing.
 """
 
 from __future__ import annotations
@@ -120,40 +120,47 @@ def page_requests(pages: DataFrame, base_url: str = DEFAULT_BASE_URL,
         f"&sort_order=asc&countries_id=%d", F.col("page"), F.col("country_id")))
 
 
+def _fetch(requests: DataFrame, api_key: str | None, add_context, options: dict) -> DataFrame:
+    sent = add_context(requests) if add_context else requests
+    return fetch_responses(sent, api_key, keep=requests.columns, **options)
+
+
 def scan_latest(watchlist: DataFrame, api_key: str | None, run_id: str, output: str, *,
-                transport: Transport | None = None, base_url: str = DEFAULT_BASE_URL,
-                concurrency: int = 8) -> None:
+                base_url: str = DEFAULT_BASE_URL,
+                add_context: Callable[[DataFrame], DataFrame] | None = None, **options) -> None:
     """Fetch the latest endpoint once per watched location and store the raw
-    responses under ``output`` as the ``run_id`` partition (replacing only it)."""
-    requests = latest_requests(watchlist, base_url)
-    fetched = fetch_responses(requests, api_key, transport=transport, concurrency=concurrency)
+    responses under ``output`` as the ``run_id`` partition (replacing only it).
+
+    ``options`` go to ``fetch_responses``. ``add_context`` may add columns to the
+    requests that the transport reads; they are not stored.
+    """
+    fetched = _fetch(latest_requests(watchlist, base_url), api_key, add_context, options)
     (fetched.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(output))
 
 
 def scan_locations(spark, country_ids, api_key: str | None, crawl_id: str, output: str, *,
-                   transport: Transport | None = None, base_url: str = DEFAULT_BASE_URL,
-                   page_size: int = 1000, concurrency: int = 8) -> None:
+                   base_url: str = DEFAULT_BASE_URL, page_size: int = 1000,
+                   add_context: Callable[[DataFrame], DataFrame] | None = None, **options) -> None:
     """Page through the location listing of the given countries.
 
     Page 1 of every country is fetched and stored first; its metadata plans
     the remaining pages, which are fetched and stored next to it. Stored
     responses are read back rather than re-fetched, so page 1 is requested
     once. Everything lands under ``output`` as the ``crawl_id`` partition.
+    ``add_context`` and ``options`` work as in ``scan_latest``.
     """
     from airlens.operators.catalog import plan_pages
 
-    def store(df: DataFrame, mode: str) -> None:
-        (df.withColumn("crawl_id", F.lit(crawl_id)).write.mode(mode)
+    def store(pages: DataFrame, mode: str) -> None:
+        fetched = _fetch(page_requests(pages, base_url, page_size), api_key, add_context, options)
+        (fetched.withColumn("crawl_id", F.lit(crawl_id)).write.mode(mode)
          .option("partitionOverwriteMode", "dynamic").partitionBy("crawl_id").parquet(output))
 
-    countries = spark.createDataFrame([(int(c),) for c in country_ids], "country_id BIGINT")
-    first = page_requests(countries.withColumn("page", F.lit(1).cast("bigint")), base_url, page_size)
-    store(fetch_responses(first, api_key, transport=transport, concurrency=concurrency), "overwrite")
+    store(spark.createDataFrame([(int(c), 1) for c in country_ids], "country_id BIGINT, page BIGINT"),
+          "overwrite")
     stored = read_stored(spark, output, "crawl_id").filter(F.col("crawl_id") == crawl_id)
-    later = plan_pages(stored).filter(F.col("page") > 1).select("country_id", "page")
-    rest = page_requests(later, base_url, page_size)
-    store(fetch_responses(rest, api_key, transport=transport, concurrency=concurrency), "append")
+    store(plan_pages(stored).filter(F.col("page") > 1).select("country_id", "page"), "append")
 
 
 def read_stored(spark, output: str, partition: str) -> DataFrame:
