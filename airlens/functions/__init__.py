@@ -4,7 +4,7 @@ All of them are built from Spark's native functions, so they stay inside
 whole-stage code generation and never call back into Python.
 """
 
-from airlens.functions.names import parameter_of, unit_of, with_parameter_unit
+from airlens.functions.names import parameter_of, unit_of
 from airlens.functions.times import (
     local_hour,
     offset_minutes,
@@ -16,7 +16,7 @@ from airlens.functions.times import (
 from airlens.functions.select import newest, pick_one
 
 __all__ = [
-    "parameter_of", "unit_of", "with_parameter_unit",
+    "parameter_of", "unit_of",
     "utc_instant", "utc_day", "utc_hour", "run_instant", "offset_minutes", "local_hour",
     "pick_one", "newest",
 ]

@@ -26,9 +26,10 @@ def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranked = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
-                      *[F.col(c) for c in rest])
+    order_cols = [F.col(c) if isinstance(c, str) else c.alias(f"_o{i}") for i, c in enumerate(order)]
+    # A column that is part of the ordering travels once.
+    ranked = F.struct(*order_cols, *[F.col(c) for c in rest if c not in
+                                     [o for o in order if isinstance(o, str)]])
     out = df.groupBy(*keys).agg(F.max(ranked).alias("_pick"), *extra_aggs)
     extra_names = [c for c in out.columns if c not in keys and c != "_pick"]
     return out.select(*keys, *[F.col("_pick")[c].alias(c) for c in rest], *extra_names)

@@ -23,19 +23,20 @@ from airlens.functions.windows import trailing_stats
 from airlens.operators.analytics import DAY_MICROS, measurements, timed_measurements
 from airlens.operators.history import dedup_measurements
 from airlens.functions import utc_instant
+from airlens.session import stored
 
 
 def location_profiles(history: DataFrame) -> tuple[DataFrame, list[str]]:
-    """One row per location with its mean level per (parameter, unit).
+    """One row per location with its mean level per sensor name.
 
-    The (parameter, unit) pairs become columns; their list is bounded by the
-    parameters the network measures, so pivoting on it stays narrow.
+    The names (a parameter and its unit) become columns; their list is bounded by
+    the parameters the network measures, so pivoting on it stays narrow.
     """
-    m = (measurements(history).filter(F.col("value").isNotNull()
-                                      & F.col("unit").isNotNull())
-         .withColumn("pair", F.concat_ws(" ", "parameter", "unit")))
+    m = (measurements(history, ["sensor_name"]).filter(F.col("value").isNotNull())
+         .withColumn("pair", F.coalesce("sensor_name", F.lit("unnamed"))))
     per_pair = m.groupBy("location_id", "pair").agg(F.avg("value").alias("level"),
                                                      F.count("*").alias("n"))
+    per_pair = stored(per_pair, "profiles")  # a few rows per location, read several times
     pairs = sorted(r.pair for r in per_pair.select("pair").distinct().collect())
     wide = per_pair.groupBy("location_id").pivot("pair", pairs).agg(F.first("level"))
     counts = per_pair.groupBy("location_id").agg(F.sum("n").alias("n_measurements"))
@@ -50,15 +51,10 @@ def location_clusters(history: DataFrame, k: int = 4, seed: int = 7,
     units) and the number of measurements behind the profile.
     """
     wide, pairs = location_profiles(history)
-    wide = wide.persist()
     cols = [f"f{i}" for i in range(len(pairs))]
-    renamed = wide.select("location_id", "n_measurements",
-                          *[F.col(f"`{p}`").alias(c) for p, c in zip(pairs, cols)])
+    renamed = wide.toDF("location_id", *cols, "n_measurements")
     means = renamed.select(*[F.avg(c).alias(c) for c in cols]).first().asDict()
-    # One small row per location: kept in memory so that the k-means
-    # iterations do not recompute the history aggregation each pass.
-    filled = renamed.fillna({c: (means[c] if means[c] is not None else 0.0) for c in cols}) \
-        .persist()
+    filled = renamed.fillna({c: (means[c] if means[c] is not None else 0.0) for c in cols})
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -98,8 +94,7 @@ def level_forecast(history: DataFrame, lags: int = 3) -> DataFrame:
     feats = feats.withColumn("target", F.when(next_day, F.lead("level").over(series) - F.col("level"))) \
         .withColumn("_last", F.lead("day").over(series).isNull())
     inputs = [f"lag{i}" for i in range(lags)] + ["mean7"]
-    # Daily rows per series: small, kept for the solver's passes.
-    complete = feats.dropna(subset=inputs).persist()
+    complete = stored(feats.dropna(subset=inputs), "daily-levels")  # read by fit and forecast
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     train = assembler.transform(complete.filter(F.col("target").isNotNull()))
     model = LinearRegression(featuresCol="features", labelCol="target", fitIntercept=False,
@@ -120,7 +115,7 @@ def anomaly_scores(history: DataFrame, window_days: int = 7, min_history: int =
     readings in the ``window_days`` before it (not including it); with fewer
     than ``min_history`` of them, or no spread, the score is null.
     """
-    m = (dedup_measurements(history).filter(F.col("value").isNotNull())
+    m = (dedup_measurements(history, []).filter(F.col("value").isNotNull())
          .select("location_id", "sensor_id", "value",
                  utc_instant("datetime_utc").alias("observed_at"))
          .filter(F.col("observed_at").isNotNull())

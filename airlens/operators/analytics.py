@@ -29,9 +29,9 @@ def levels(value: str = "value"):
             F.min(v).alias("min_value"), F.max(v).alias("max_value")]
 
 
-def measurements(history: DataFrame) -> DataFrame:
-    """Deduplicated measurements with parameter and unit."""
-    m = dedup_measurements(history)
+def measurements(history: DataFrame, columns=("City", "sensor_name")) -> DataFrame:
+    """Deduplicated measurements with ``columns``, parameter and unit."""
+    m = dedup_measurements(history, columns)
     return m.withColumns({"parameter": parameter_of("sensor_name"),
                           "unit": unit_of("sensor_name")})
 
@@ -80,7 +80,7 @@ def city_daily_levels(history: DataFrame) -> DataFrame:
 
 def hourly_profile(history: DataFrame) -> DataFrame:
     """Average level by the local wall-clock hour written in the reading."""
-    m = measurements(history).withColumn("local_hour", local_hour("datetime_local"))
+    m = measurements(history, ["datetime_local", "City", "sensor_name"]).withColumn("local_hour", local_hour("datetime_local"))
     return (m.filter(F.col("local_hour").isNotNull())
             .groupBy("City", "parameter", "unit", "local_hour")
             .agg(F.count("value").alias("n"), F.avg("value").alias("avg_value")))
@@ -92,7 +92,7 @@ def top_polluted_locations(history: DataFrame, k: int = 10) -> DataFrame:
     The rank filter sits right above the window, so Spark applies it as a
     per-partition group limit before the window's shuffle.
     """
-    per_location = (measurements(history).groupBy("parameter", "unit", "location_id")
+    per_location = (measurements(history, ["sensor_name"]).groupBy("parameter", "unit", "location_id")
                     .agg(F.count("value").alias("n"), F.avg("value").alias("avg_value"))
                     .filter(F.col("n") > 0))
     order = Window.partitionBy("parameter", "unit").orderBy(F.col("avg_value").desc(),
@@ -126,7 +126,7 @@ def day_over_day_change(history: DataFrame) -> DataFrame:
 
 def rolling_24h_mean(history: DataFrame) -> DataFrame:
     """Trailing 24-hour mean of each measurement's sensor, itself included."""
-    m = (dedup_measurements(history)
+    m = (dedup_measurements(history, [])
          .select("location_id", "sensor_id", "value",
                  utc_instant("datetime_utc").alias("observed_at"))
          .filter(F.col("observed_at").isNotNull())

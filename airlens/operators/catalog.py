@@ -109,14 +109,11 @@ def page_failures(pages: DataFrame) -> DataFrame:
     attempts = classify_pages(pages).select(
         *PAGE_KEYS, "fetched_at", "response_id", "status", "error",
         (F.col("kind") == OK).alias("_ok"))
-    picked = pick_one(attempts.select(*PAGE_KEYS, "fetched_at", "response_id", "status", "error"),
-                      PAGE_KEYS, ["fetched_at", "response_id"],
-                      extra_aggs=[F.count("*").alias("attempts")])
-    any_ok = attempts.groupBy(*PAGE_KEYS).agg(F.bool_or("_ok").alias("_any_ok"))
-    return (picked.join(any_ok, PAGE_KEYS)
-            .filter(~F.col("_any_ok"))
-            .select(*PAGE_KEYS, F.col("attempts").cast("bigint"),
-                    F.col("status").alias("last_status"), F.col("error").alias("last_error")))
+    picked = pick_one(attempts, PAGE_KEYS, ["fetched_at", "response_id"], extra_aggs=[
+        F.count("*").alias("attempts"), F.bool_or("_ok").alias("_any_ok")])
+    return picked.filter(~F.col("_any_ok")).select(
+        *PAGE_KEYS, "attempts", F.col("status").alias("last_status"),
+        F.col("error").alias("last_error"))
 
 
 def crawl_problems(pages: DataFrame) -> DataFrame:
@@ -126,29 +123,38 @@ def crawl_problems(pages: DataFrame) -> DataFrame:
     response: every page present in the table without one, every page that
     page 1's metadata calls for but that is absent, page 1 itself when it has
     no usable response, and a page of its own when the metadata is unusable.
+
+    Bodies are parsed once into a row per page. An absent page shows as a gap
+    before the next page or, after the last one, before the number of pages.
     """
-    chosen = chosen_pages(pages).select(*PAGE_KEYS, F.lit(True).alias("_usable"))
-    present = pages.select(*PAGE_KEYS).distinct()
-    countries = pages.select("crawl_id", "country_id").distinct()
-    first = (chosen.filter(F.col("page") == 1).select("crawl_id", "country_id")
-             .join(page_meta(pages), ["crawl_id", "country_id"], "left"))
-    limit_ok = F.col("page_limit") > 0
-    n_pages = F.when(F.col("found").isNotNull() & limit_ok,
-                     F.greatest(F.lit(1), F.ceil(F.col("found") / F.col("page_limit")).cast("bigint")))
-    needed = first.select("crawl_id", "country_id",
-                          F.explode(F.sequence(F.lit(1).cast("bigint"),
-                                               F.coalesce(n_pages, F.lit(1).cast("bigint")))).alias("page"))
-    bad_meta = (first.filter(n_pages.isNull())
-                .select("crawl_id", "country_id", F.lit(1).cast("bigint").alias("page"),
-                        F.lit("unusable page 1 metadata").alias("problem")))
-    missing_first = (countries.join(first.select("crawl_id", "country_id"),
-                                    ["crawl_id", "country_id"], "left_anti")
-                     .select("crawl_id", "country_id", F.lit(1).cast("bigint").alias("page"),
-                             F.lit("no usable page 1").alias("problem")))
-    wanted = needed.unionByName(present).distinct()
-    missing = (wanted.join(chosen, PAGE_KEYS, "left_anti")
-               .select(*PAGE_KEYS, F.lit("no usable response").alias("problem")))
-    return missing.unionByName(missing_first).unionByName(bad_meta).distinct()
+    object_body = (F.col("status") == 200) & is_json_object(F.col("body"), F.col("payload"))
+    meta = F.struct("fetched_at", "response_id", F.col("payload.meta.found").alias("found"),
+                    F.col("payload.meta.limit").alias("limit"))
+    status = classify_pages(pages).groupBy(*PAGE_KEYS).agg(
+        F.bool_or(F.col("kind") == OK).alias("usable"), F.max(F.when(object_body, meta)).alias("meta"))
+    country = Window.partitionBy("crawl_id", "country_id")
+    in_order = country.orderBy("page")
+    first = F.max(F.when((F.col("page") == 1) & F.col("usable"), F.struct(
+        F.trim("meta.found").try_cast("bigint").alias("found"),
+        F.trim("meta.limit").try_cast("bigint").alias("limit")))).over(country)
+    rows = status.select(*PAGE_KEYS, "usable", first.alias("first"),
+                         F.lead("page").over(in_order).alias("next"),
+                         (F.row_number().over(in_order) == 1).alias("leads"))
+    last = F.when(F.col("first.limit") > 0, F.ceil(F.col("first.found") / F.col("first.limit")))
+    gap_end = F.when(last.isNotNull(), F.least(F.col("next") - 1, last))
+    absent = F.when(gap_end > F.col("page"), F.sequence(F.col("page") + 1, gap_end))
+
+    def problem(page, text):
+        return F.struct(page.cast("bigint").alias("page"), F.lit(text).alias("problem"))
+
+    own = F.array(
+        F.when(~F.col("usable"), problem(F.col("page"), "no usable response")),
+        F.when(F.col("leads") & F.col("first").isNull(), problem(F.lit(1), "no usable page 1")),
+        F.when(F.col("leads") & F.col("first").isNotNull() & last.isNull(),
+               problem(F.lit(1), "unusable page 1 metadata")))
+    gaps = F.transform(F.coalesce(absent, F.array().cast("array<bigint>")),
+                       lambda page: problem(page, "no usable response"))
+    return rows.select("crawl_id", "country_id", F.inline(F.concat(F.array_compact(own), gaps)))
 
 
 def _guarded(df: DataFrame, problems: DataFrame) -> DataFrame:
@@ -193,16 +199,6 @@ def check_complete(pages: DataFrame, max_shown: int = 20) -> None:
         raise IncompleteCrawlError(f"the newest crawl is incomplete: {listed}")
 
 
-def filter_country(pages: DataFrame, country_ids) -> DataFrame:
-    """Newest-crawl locations listed under the given countries.
-
-    The filter is on the request's ``country_id``, applied before parsing.
-    """
-    crawl = newest_crawl(pages).filter(F.col("country_id").isin(list(country_ids)))
-    return locations_of(chosen_pages(crawl)).select("country_id", "location_id",
-                                                    "location_name", "sensors")
-
-
 def build_watchlist(pages: DataFrame, selection: DataFrame, cities=None,
                     guard: bool = True) -> DataFrame:
     """Attach the user's City labels to the chosen catalog locations.

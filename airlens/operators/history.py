@@ -7,7 +7,7 @@ therefore count each measurement once: ``dedup_measurements`` keeps, per
 greatest value). The remaining helpers slice and profile the history.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,23 +17,31 @@ from airlens.functions import (offset_minutes, parameter_of, pick_one, run_insta
 
 MEASUREMENT_KEY = ["location_id", "sensor_id", "datetime_utc"]
 # Ties beyond (run_id, value) are broken on the remaining columns so that the
-# kept row never depends on the order rows arrive in.
-_DEDUP_ORDER = ["run_id", "value", "datetime_local", "City", "location_name", "sensor_name"]
+# kept row never depends on the order rows arrive in. Those that most statistics
+# need come first, so that leaving out the later ones changes no choice.
+_DEDUP_ORDER = ["run_id", "value", "sensor_name", "City", "datetime_local", "location_name"]
 
 
-def dedup_measurements(history: DataFrame, run_stats: bool = False) -> DataFrame:
-    """One row per measurement key, the newest run winning.
+def dedup_measurements(history: DataFrame, columns: Collection[str] | None = None,
+                       run_stats: bool = False) -> DataFrame:
+    """One row per measurement key, the newest run winning, then the greatest value.
+
+    ``columns`` names what to keep beside the key, run and value (by default
+    everything), so that nothing else is shuffled.
 
     Rows without ``datetime_utc`` are dropped. With ``run_stats`` the result
     also has ``first_run_id`` and ``n_runs`` (distinct runs carrying the key);
     the set of runs per key is bounded by the number of runs.
     """
     rows = history.filter(F.col("datetime_utc").isNotNull())
+    if columns is not None:
+        rows = rows.select(*MEASUREMENT_KEY, "run_id", "value", *columns)
     extra = []
     if run_stats:
         extra = [F.min("run_id").alias("first_run_id"),
                  F.size(F.collect_set("run_id")).cast("bigint").alias("n_runs")]
-    return pick_one(rows, MEASUREMENT_KEY, _DEDUP_ORDER, extra_aggs=extra)
+    order = [name for name in _DEDUP_ORDER if name in rows.columns]
+    return pick_one(rows, MEASUREMENT_KEY, order, extra_aggs=extra)
 
 
 def labelled_measurements(history: DataFrame, labels: Iterable[str]) -> DataFrame:

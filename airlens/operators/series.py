@@ -21,7 +21,7 @@ def hourly_series_filled(history: DataFrame, max_age_hours: int = 48) -> DataFra
     keys = ["location_id", "sensor_id"]
     age = F.unix_seconds(run_instant("run_id")) - F.unix_seconds(utc_instant("datetime_utc"))
     fresh = history.filter((age >= 0) & (age <= max_age_hours * HOUR_SECONDS))
-    kept = dedup_measurements(fresh).filter(F.col("value").isNotNull())
+    kept = dedup_measurements(fresh, []).filter(F.col("value").isNotNull())
     hourly = (kept.withColumn("hour", utc_hour(utc_instant("datetime_utc")))
               .groupBy(*keys, "hour").agg(F.avg("value").alias("value")))
     order = Window.partitionBy(*keys).orderBy("hour")

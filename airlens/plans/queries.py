@@ -56,12 +56,6 @@ def build_requests(spark: SparkSession, folder: str) -> DataFrame:
     return latest_requests(_t(spark, folder, "watchlist"), BASE_URL)
 
 
-def backfill_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings of every archived run, tagged with their run id."""
-    return readings.readings_of_runs(_t(spark, folder, "watchlist"),
-                                     _t(spark, folder, "latest_responses"))
-
-
 # ------------------------------------------------------------------- catalog
 
 def sensor_catalog(spark: SparkSession, folder: str) -> DataFrame:

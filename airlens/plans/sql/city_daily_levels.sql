@@ -2,8 +2,8 @@
 WITH d AS (
   SELECT * FROM readings_history WHERE datetime_utc IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY location_id, sensor_id, datetime_utc
-    ORDER BY run_id DESC, value DESC NULLS LAST, datetime_local DESC NULLS LAST, City DESC NULLS LAST,
-             location_name DESC NULLS LAST, sensor_name DESC NULLS LAST) = 1
+    ORDER BY run_id DESC, value DESC NULLS LAST, sensor_name DESC NULLS LAST, City DESC NULLS LAST,
+             datetime_local DESC NULLS LAST, location_name DESC NULLS LAST) = 1
 ), m AS (
   SELECT *,
     CASE WHEN strpos(sensor_name, ' ') > 0 THEN substr(sensor_name, 1, strpos(sensor_name, ' ') - 1) ELSE sensor_name END AS parameter,

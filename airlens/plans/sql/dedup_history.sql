@@ -7,8 +7,8 @@ st AS (
 ), d AS (
   SELECT * FROM h
   QUALIFY row_number() OVER (PARTITION BY location_id, sensor_id, datetime_utc
-    ORDER BY run_id DESC, value DESC NULLS LAST, datetime_local DESC NULLS LAST, City DESC NULLS LAST,
-             location_name DESC NULLS LAST, sensor_name DESC NULLS LAST) = 1
+    ORDER BY run_id DESC, value DESC NULLS LAST, sensor_name DESC NULLS LAST, City DESC NULLS LAST,
+             datetime_local DESC NULLS LAST, location_name DESC NULLS LAST) = 1
 )
 SELECT d.location_id, d.sensor_id, d.datetime_utc, d.location_name, d.City, d.sensor_name, d.datetime_local,
        d.value, d.run_id, st.first_run_id, st.n_runs
