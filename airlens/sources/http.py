@@ -27,6 +27,9 @@ from pyspark.sql import types as T
 API_KEY_HEADER = "X-API-Key"
 DEFAULT_BASE_URL = "https://api.airdata.example/v3"
 
+#: Responses that a task holds before it passes them on.
+HELD_RESPONSES = 100
+
 RESPONSE_FIELDS = [
     T.StructField("status", T.IntegerType()),
     T.StructField("body", T.StringType()),
@@ -55,7 +58,7 @@ def _fetch_batches(transport: Transport, headers: dict, timeout: float, retries:
     retryable = {429, 500, 502, 503, 504}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (b[i:i + HELD_RESPONSES] for b in batches for i in range(0, len(b), HELD_RESPONSES)):
             statuses, bodies, errors, times = [], [], [], []
             for request in batch.to_dict("records"):
                 status = body = error = None

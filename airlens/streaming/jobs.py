@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from airlens import schemas
-from airlens.functions import parameter_of, unit_of, utc_hour, utc_instant
+from airlens.functions import parameter_of, pick_one, unit_of, utc_hour, utc_instant
 from airlens.operators import alerts, readings
 from airlens.operators.payloads import OK
 from airlens.operators.readings import classify_latest
@@ -110,10 +110,10 @@ def stream_sensor_state(spark: SparkSession, source: str, checkpoint: str, outpu
     """Each sensor's latest measurement, kept in the streaming state store.
 
     A streaming aggregation holds one row per sensor (the greatest
-    observed time, then run, then value) across restarts; each batch's
-    changed sensors are upserted into ``output``, a table of versions where
-    the newest version is the current state. A reading that arrives late but
-    is dated earlier never wins the aggregation.
+    observed time, then run, then value) across restarts; each batch adds the
+    sensors it touched to ``output``, and ``read_sensor_state`` takes each
+    sensor's newest row. A reading that arrives late but is dated earlier never
+    wins the aggregation.
     """
     stream = _source(spark, source, schemas.HISTORY, files_per_batch)
     timed = stream.withColumn("observed_at", utc_instant("datetime_utc")).filter(
@@ -121,39 +121,23 @@ def stream_sensor_state(spark: SparkSession, source: str, checkpoint: str, outpu
     best = F.max(F.struct(*[F.col(c) for c in _STATE_ORDER])).alias("_best")
     state = timed.groupBy("location_id", "sensor_id").agg(best).select(
         "location_id", "sensor_id", *[F.col("_best")[c].alias(c) for c in _STATE_ORDER])
-    table_schema = with_epoch(T.StructType([
-        T.StructField("location_id", T.LongType()), T.StructField("sensor_id", T.LongType()),
-        *[T.StructField(c, T.TimestampType() if c == "observed_at" else
-                        T.DoubleType() if c == "value" else T.StringType()) for c in _STATE_ORDER]]))
-
-    def process(changed: DataFrame, epoch_id: int) -> None:
-        table = read_or_none(spark, output, table_schema)
-        if table is not None:
-            earlier = table.filter(F.col("epoch") < epoch_id)
-            last = earlier.select(F.max("epoch")).first()[0]
-            if last is not None:
-                kept = (earlier.filter(F.col("epoch") == last).drop("epoch")
-                        .join(changed.select("location_id", "sensor_id"),
-                              ["location_id", "sensor_id"], "left_anti"))
-                changed = kept.select(*changed.columns).unionByName(changed)
-        write_epoch(changed, output, epoch_id)
-
-    writer = state.writeStream.outputMode("update").foreachBatch(process)
+    writer = state.writeStream.outputMode("update").foreachBatch(
+        lambda changed, epoch_id: write_epoch(changed, output, epoch_id))
     return _start(writer, checkpoint, available_now)
 
 
 def read_sensor_state(spark: SparkSession, output: str) -> DataFrame:
-    """The current state: the newest version of the state table."""
-    table = spark.read.parquet(output)
-    newest = table.select(F.max("epoch")).scalar()
-    return table.filter(F.col("epoch") == newest).select(*STATE_COLUMNS)
+    """The current state: each sensor's row from the last batch that touched it."""
+    return pick_one(spark.read.parquet(output), ["location_id", "sensor_id"],
+                    ["epoch"]).select(*STATE_COLUMNS)
 
 
 # ------------------------------------------------------------ city windows
 
 _SEEN = T.StructType([T.StructField("location_id", T.LongType()),
                       T.StructField("sensor_id", T.LongType()),
-                      T.StructField("datetime_utc", T.StringType())])
+                      T.StructField("datetime_utc", T.StringType()),
+                      T.StructField("month", T.StringType())])
 _WINDOW_DELTA = T.StructType([
     T.StructField("City", T.StringType()), T.StructField("parameter", T.StringType()),
     T.StructField("unit", T.StringType()), T.StructField("window_start", T.TimestampType()),
@@ -167,7 +151,8 @@ def stream_city_windows(spark: SparkSession, source: str, checkpoint: str, seen:
 
     A measurement counts at its first arrival: the earliest run carrying it,
     the greatest value when one run carries several copies; later copies are recognised from the
-    ``seen`` ledger of measurement keys. Nothing is dropped as late: each
+    ``seen`` ledger of measurement keys, of which a batch reads only the months it
+    has measurements of. Nothing is dropped as late: each
     batch adds its new measurements' counts and sums to the ``output`` ledger,
     whatever hour they fall in, and ``read_city_windows`` totals them.
     """
@@ -178,11 +163,16 @@ def stream_city_windows(spark: SparkSession, source: str, checkpoint: str, seen:
             F.col("City").desc_nulls_last(), F.col("sensor_name").desc_nulls_last())
         first = (rows.select(*MEASUREMENT_KEY, "run_id", "value", "City", "sensor_name")
                  .withColumn("_arrival", F.row_number().over(arrival))
-                 .filter(F.col("_arrival") == 1).drop("_arrival", "run_id"))
+                 .filter(F.col("_arrival") == 1).drop("_arrival", "run_id")
+                 .withColumn("month", F.when(F.col("datetime_utc").rlike(r"^\d{4}-\d{2}-"),
+                                             F.substring("datetime_utc", 1, 7)).otherwise("other")))
         earlier = before_epoch(read_or_none(spark, seen, with_epoch(_SEEN)), epoch_id)
-        new = first if earlier is None else first.join(earlier, MEASUREMENT_KEY, "left_anti")
+        new = first
+        if earlier is not None:
+            months = [row.month for row in first.select("month").distinct().collect()]
+            new = first.join(earlier.filter(F.col("month").isin(months)), MEASUREMENT_KEY, "left_anti")
         new = new.persist()
-        write_epoch(new.select(*MEASUREMENT_KEY), seen, epoch_id)
+        write_epoch(new.select(*MEASUREMENT_KEY, "month"), seen, epoch_id, "month")
         timed = new.withColumn("_at", utc_instant("datetime_utc")).filter(F.col("_at").isNotNull())
         delta = (timed.select("City", parameter_of("sensor_name").alias("parameter"),
                               unit_of("sensor_name").alias("unit"),
