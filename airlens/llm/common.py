@@ -7,19 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from airlens.session import shared_folder
-
-
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` once to the session's shared folder and read it back.
-
-    This cuts the lineage: a lost executor costs a read, not the work before it.
-    The folder stays until the cluster clears ``spark.checkpoint.dir``.
-    """
-    spark = frame.sparkSession
-    path = shared_folder(spark, name)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
 
 
 def extended(frame: DataFrame, **columns: str) -> StructType:

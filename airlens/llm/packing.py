@@ -23,7 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from airlens.llm.byte_bpe import SPLIT_PATTERN, byte_characters
-from airlens.llm.common import extended, map_batches, stored, texts_of
+from airlens.llm.common import extended, map_batches, texts_of
+from airlens.session import stored
 
 #: Pieces that one task packs.
 GROUP_PIECES = 20_000
