@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from airlens.llm.common import map_batches, texts_of
 
-#: Usual notices by SPDX name of the licence family.
+#: Usual notices by SPDX name of the licence family; reserved rights have no such name.
 NOTICES = {
     "MIT": [
         "Released under the MIT License.",
@@ -45,6 +45,10 @@ NOTICES = {
                  "Attribution-ShareAlike 4.0 International License."],
     "CC0": ["To the extent possible under law, the author has waived all copyright and related "
             "rights to this work.", "This work is dedicated to the public domain under CC0 1.0."],
+    "All-Rights-Reserved": [
+        "All rights reserved.",
+        "No part of this publication may be reproduced, stored in a retrieval system or transmitted "
+        "in any form or by any means without the prior written permission of the publisher."],
 }
 #: Prose that shares words with notices but grants nothing.
 OTHER_PROSE = [
@@ -52,7 +56,8 @@ OTHER_PROSE = [
     "The general public may use the library free of charge.", "She works for the public good.",
     "The new version of the software will be released in May.", "He gave his permission to leave.",
     "The apache helicopter landed under fire.", "Copyright law is taught in the third year.",
-    "Conditions of use differ from source to source.", "The creative director left the foundation."]
+    "Conditions of use differ from source to source.", "The creative director left the foundation.",
+    "All citizens have equal rights.", "The front seats are reserved for guests."]
 FAMILIES = [*NOTICES, None]
 #: Punctuation separates words and digits count as zeros.
 _TABLE = bytes(48 if 48 <= b < 58 else b if b > 127 or chr(b).isalpha() else 32 for b in range(256))

@@ -171,6 +171,14 @@ def test_licences_are_found_and_prose_is_not(spark, texts):
     assert licences.find_licences(documents(spark, [])).count() == 0
 
 
+def test_reserved_rights_are_a_family_of_their_own(spark, texts):
+    notices = ["All rights reserved.", "Some prose\nCopyright (c) 2021 The Authors. All rights reserved.",
+               "All the seats were reserved.", "She knows all her rights."]
+    rows = licences.find_licences(documents(spark, notices + 20 * notices[:1] + texts)).collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in rows} == {
+        (i, int(i == 1), "All-Rights-Reserved") for i in (0, 1, *range(4, 24))}
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Made-up insults mark the toxic texts; half of them end in a form not seen in training."""
     rng = random.Random(1)
