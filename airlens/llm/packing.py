@@ -67,14 +67,14 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, limit: int = 1024,
                 rows.append(row)
                 part = ids[start:end]
                 pieces.append((piece, start, end - start, zlib.crc32(part.tobytes()),
-                               *[part] * keep_ids))
-        kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+                               *[part.astype(np.int32)] * keep_ids))
+        kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
         columns = [pa.array(values, kind)
                    for values, kind in zip(zip(*pieces, strict=True), kinds, strict=False)]
         return pa.record_batch([batch.column("doc_id").take(pa.array(rows)), *columns], names)
     return map_batches(documents.select("doc_id", "text"), run,
                        "doc_id long, piece int, start long, length long, ids_crc32 long"
-                       + ", ids array<long>" * keep_ids)
+                       + ", ids array<int>" * keep_ids)
 
 
 def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,6 +124,8 @@ def pack(pieces: DataFrame, limit: int = 1024) -> DataFrame:
         run, extended(pieces, sequence_id="long", offset="long"))
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str, limit: int = 1024) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_path: str, limit: int = 1024,
+                   keep_ids: bool = False) -> DataFrame:
     """Tokenise, cut and pack whole documents; see ``token_pieces`` and ``pack``."""
-    return pack(stored(token_pieces(documents, tokenizer_path, limit), "pieces"), limit)
+    pieces = token_pieces(documents, tokenizer_path, limit, keep_ids=keep_ids)
+    return pack(stored(pieces, "pieces"), limit)

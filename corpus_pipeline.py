@@ -41,8 +41,8 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in training sequences of 1,024 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Place every document, with its token ids, in training sequences of 1,024 tokens."""
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), keep_ids=True)
 
 
 STAGES = [("toxicity", drop_toxic), ("near-duplicates", drop_near_duplicates),

@@ -212,3 +212,14 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, texts, scratch)
         ids = {r.doc_id for r in kept.collect()}
         assert set(range(2, 40)) <= ids
     assert len({r.doc_id for r in corpus_pipeline.pack(spark, frame, scratch).collect()}) == len(texts)
+
+
+def test_packed_sequences_hold_the_tokens_of_whole_documents(spark, texts, scratch):
+    library = tokenizers.Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    found = {}
+    for row in sorted(corpus_pipeline.pack(spark, documents(spark, texts), scratch).collect(),
+                      key=lambda r: r.piece):
+        assert len(row.ids) == row.length
+        found.setdefault(row.doc_id, []).extend(row.ids)
+    assert found == {i: [*library.encode(text or "", add_special_tokens=False).ids, 2]
+                     for i, text in enumerate(texts)}
