@@ -15,6 +15,7 @@ occurs there, so a passage in a million documents costs a row per part, and what
 is shuffled in step 1 is four bytes a word. The parts themselves are shuffled once.
 """
 
+import re
 from itertools import compress
 
 import numpy as np
@@ -32,6 +33,8 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Bits of a block's hash that are sent beside its bucket; two more are flags.
 KEY_BITS = 30
 LAST = np.iinfo(np.int64).max
+#: What lies between ASCII white space.
+WORD = re.compile(rb"\S+")
 
 
 def _bucket(sums: np.ndarray, buckets: int) -> np.ndarray:
@@ -169,8 +172,20 @@ def _match_windows(packets: pa.Table) -> pa.Table:
                   {"part": pa.int32(), "hashes": pa.binary()})
 
 
+def cut(text: bytes, keep: np.ndarray) -> bytes:
+    """The text without the words not kept, and without one space behind each run of them."""
+    places = [word.span() for word in WORD.finditer(text)]
+    edges = np.flatnonzero(np.diff(keep, prepend=True, append=True)).tolist()
+    left, start = [], 0
+    for first, end in zip(edges[::2], edges[1::2], strict=True):
+        left.append(text[start:places[first][0]])
+        start = places[end - 1][1]
+        start += text[start:start + 1] == b" "
+    return b"".join([*left, text[start:]])
+
+
 def _remove(table: pa.Table, earlier: pa.Table) -> pa.Table:
-    """The documents of a part with what is left of their words."""
+    """The documents of a part with what is left of their words and texts."""
     documents = table.column("document").combine_chunks()
     part = Part(documents)
     starts, sums = part.windows(WINDOW)
@@ -183,13 +198,16 @@ def _remove(table: pa.Table, earlier: pa.Table) -> pa.Table:
     np.subtract.at(change, starts[repeated] + WINDOW, 1)
     keep = np.cumsum(change)[:-1] == 0
     removed, kept = np.zeros(len(part.order), np.int64), [b""] * len(part.order)
-    sizes = np.zeros(len(part.order), np.int64)
+    sizes, rest = np.zeros(len(part.order), np.int64), [None] * len(part.order)
     for row, end, size in zip(part.order, part.ends, part.sizes, strict=True):
         own = keep[end - size:end]
         sizes[row], removed[row] = size, size - own.sum()
         kept[row] = b" ".join(compress(part.words(part.texts[int(row)]), own.tolist()))
+        if removed[row]:
+            rest[row] = cut(part.texts[int(row)].as_py().encode(), own)
     return pa.table({"document": documents, "n_words": sizes, "n_removed": removed,
-                     "kept": pa.array(kept, pa.binary()).cast(pa.string())})
+                     "kept": pa.array(kept, pa.binary()).cast(pa.string()),
+                     "rest": pa.array(rest, pa.binary()).cast(pa.string())})
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -198,9 +216,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     Words are separated by ASCII white space and compared as they are. All runs
     are judged on the given texts, not on what is left of them.
 
-    Returns (document, n_words, n_removed, kept): ``document`` is the whole input
-    row, ``kept`` the remaining words joined by single spaces. A null or empty
-    text has no words. A null ``doc_id`` counts as larger than any other. Rows
+    Returns (document, n_words, n_removed, kept, rest): ``document`` is the whole
+    input row, ``kept`` the remaining words joined by single spaces. ``rest`` is the
+    text with only the repeated passages cut out, its line breaks and indentation
+    as they were; it is null where nothing is removed. A null or empty text has no words. A null ``doc_id`` counts as larger than any other. Rows
     that share a ``doc_id`` don't remove each other's words.
     """
     spark = documents.sparkSession
@@ -219,5 +238,6 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     windows = by_part.cogroup(grouped(hits, "part")).applyInArrow(
         _send_windows(buckets), "bucket int, part int, hashes binary, ids binary")
     earlier = grouped(windows, "bucket").applyInArrow(_match_windows, "part int, hashes binary")
-    schema = extended(parts.select("document"), n_words="long", n_removed="long", kept="string")
+    schema = extended(parts.select("document"), n_words="long", n_removed="long", kept="string",
+                      rest="string")
     return by_part.cogroup(grouped(earlier, "part")).applyInArrow(_remove, schema)

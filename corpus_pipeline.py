@@ -30,9 +30,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that earlier documents hold; other texts stay exactly as they are."""
+    """Cut passages that earlier documents hold; all other text stays exactly as it is."""
     left = repeats.remove_repeats(docs)
-    text = F.when(F.col("n_removed") == 0, F.col("document.text")).otherwise(F.col("kept"))
+    text = F.coalesce("rest", "document.text")
     changed = {"text": text}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)

@@ -99,6 +99,15 @@ def test_repeated_passages_equal_plain_removal(spark, texts):
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
 
 
+def test_text_around_a_repeated_passage_keeps_its_layout(spark, texts, scratch):
+    passage = " ".join(f"word{i}" for i in range(13))
+    around = ["def f():\n    return  1\n\n", "\n\tlast é line\n"]
+    given = [passage, passage.join(around), f"a  b {passage} c\n  d {passage}", f"{passage} e\n", None]
+    kept = corpus_pipeline.drop_repeats(spark, documents(spark, given + texts), scratch).collect()
+    assert {r.doc_id: r.text for r in kept if r.doc_id < len(given)} == dict(enumerate(
+        [passage, "".join(around), "a  b c\n  d ", "e\n", None]))
+
+
 def test_token_counts_equal_the_encoder(spark, texts):
     path = tokenizer_file("piece_bpe_32k.model")
     encoder = sentencepiece.SentencePieceProcessor(model_file=path)
