@@ -1,5 +1,7 @@
 """Finding licence notices in texts, paragraph by paragraph.
 
+A paragraph is a line, or neighbouring lines over which a notice is wrapped.
+
 A logistic regression over word n-grams tells licence families from each other and
 from other prose. It is trained on the notices below, in many shortened and altered
 forms, against paragraphs of the corpus. Its probabilities are calibrated on forms
@@ -73,6 +75,53 @@ def ngrams(words: list[bytes]) -> list[bytes]:
     return words + pairs + [a + b" " + b for a, b in zip(pairs, words[2:], strict=False)]
 
 
+def word_pairs(words: list[bytes]) -> set[tuple[bytes, bytes]]:
+    return set(zip(words, words[1:], strict=False))
+
+
+#: The word pairs of each notice and the number of its family.
+NOTICE_PAIRS = [(word_pairs(words_of(text)), i)
+                for i, texts in enumerate(NOTICES.values()) for text in texts]
+
+
+def wrapped_notices(lines: list[list[bytes]], least: float) -> list[tuple[int, int, int]]:
+    """(first line, line after the last, family) of notices that run over several lines.
+
+    Together the lines hold at least the share ``least`` of a notice's word pairs, and
+    more than any of them alone. A line without words ends a notice. Of overlapping
+    runs for one notice, the one with the largest share counts, then the shortest.
+    """
+    if len(lines) < 2:
+        return []
+    present, found = word_pairs([word for words in lines for word in words]), []
+    for pairs, family in NOTICE_PAIRS:
+        if len(pairs & present) < least * len(pairs):
+            continue
+        # What each line adds: its own pairs, and the one across the break before it.
+        across = [{(a[-1], b[0])} & pairs if a and b else set()
+                  for a, b in zip([[], *lines], lines, strict=False)]
+        own = [pairs & word_pairs(words) for words in lines]
+        runs = []
+        for first in range(len(lines)):
+            if not own[first] and not (first + 1 < len(lines) and across[first + 1]):
+                continue
+            held, inner, end = set(own[first]), 0, first + 1
+            runs.append((-len(held), 1, first))
+            # Lines between the first and the last belong to the notice as a whole.
+            while end < len(lines) and lines[end] and inner <= 2 * len(pairs):
+                held |= own[end] | across[end]
+                inner += len(lines[end])
+                end += 1
+                runs.append((-len(held), end - first, first))
+        taken = set()
+        for held, size, first in sorted(run for run in runs if -run[0] >= least * len(pairs)):
+            if taken.isdisjoint(range(first, first + size)):
+                taken.update(range(first, first + size))
+                if size > 1:
+                    found.append((first, first + size, family))
+    return found
+
+
 class Classifier:
     """Probabilities of the families, the last being "no licence", and the notices' word pairs."""
 
@@ -138,21 +187,23 @@ def train(documents: DataFrame, sample_texts: int = 300, paragraphs: int = 1_500
     Up to ``paragraphs`` of them are used, without those that hold most of a notice.
     """
     rows = documents.select("text").where("text IS NOT NULL").take(sample_texts)
-    pairs = [set(zip(words, words[1:], strict=False))
-             for texts in NOTICES.values() for words in map(words_of, texts)]
     other = []
-    for paragraph in (line for row in rows for line in row.text.split("\n")):
-        words = words_of(paragraph)
-        found = set(zip(words, words[1:], strict=False))
-        if all(len(found & pair) < 0.5 * len(pair) for pair in pairs):
-            other.append(paragraph)
+    for text in (row.text.split("\n") for row in rows):
+        lines = [words_of(line) for line in text]
+        wrapped = {i for first, end, _ in wrapped_notices(lines, 0.5) for i in range(first, end)}
+        for i, words in enumerate(lines):
+            found = word_pairs(words)
+            if i not in wrapped and all(len(found & pairs) < 0.5 * len(pairs)
+                                        for pairs, _ in NOTICE_PAIRS):
+                other.append(text[i])
     return Classifier(other[:paragraphs] + 5 * OTHER_PROSE)
 
 
 def find_licences(documents: DataFrame, threshold: float = 0.5, agreement: float = 0.6) -> DataFrame:
     """(doc_id, paragraph, family, probability, agreement) for every licence notice.
 
-    A paragraph is a line of ``text``, numbered from 0. ``family`` is null for a
+    A paragraph is a line of ``text``, numbered from 0; a notice wrapped over several
+    lines is one paragraph with the number of its first. ``family`` is null for a
     paragraph that is likelier than ``threshold`` to be a licence while no notice of
     the predicted family agrees with it in ``agreement`` of its word pairs. Null
     and empty texts have no paragraphs; a table without texts gives no rows.
@@ -163,12 +214,24 @@ def find_licences(documents: DataFrame, threshold: float = 0.5, agreement: float
         classifier, found = sent.value, []
         for row, text in enumerate(texts_of(batch)):
             lines = [words_of(line) for line in text.split("\n")]
-            chances = classifier.probabilities([classifier.known(words) for words in lines])
+            runs = wrapped_notices(lines, agreement)
+            judged = [*(sum(lines[first:end], []) for first, end, _ in runs), *lines]
+            chances = classifier.probabilities([classifier.known(words) for words in judged])
+            within, paragraphs = {}, []  # the family of the wrapped notice that a line is part of
             for place in np.flatnonzero(1 - chances[:, -1] >= threshold):
                 family = int(chances[place, :-1].argmax())
-                share = classifier.agreement(lines[place], family)
-                found.append((row, place, FAMILIES[family if share >= agreement else -1],
-                              1 - float(chances[place, -1]), share))
+                share = classifier.agreement(judged[place], family)
+                named = FAMILIES[family if share >= agreement else -1]
+                line = int(place) - len(runs)
+                if line < 0:
+                    line, end, expected = runs[place]
+                    if family != expected or not within.keys().isdisjoint(range(line, end)):
+                        continue
+                    within.update(dict.fromkeys(range(line, end), named))
+                elif line in within and named in (None, within[line]):
+                    continue
+                paragraphs.append((row, line, named, 1 - float(chances[place, -1]), share))
+            found += sorted(paragraphs, key=lambda paragraph: paragraph[1])
         rows, *columns = zip(*found, strict=True) if found else [[]] * 5
         kinds = [pa.int32(), pa.string(), pa.float64(), pa.float64()]
         return pa.record_batch(

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -188,6 +189,19 @@ def test_reserved_rights_are_a_family_of_their_own(spark, texts):
         (i, int(i == 1), "All-Rights-Reserved") for i in (0, 1, *range(4, 24))}
 
 
+@pytest.mark.parametrize("width", [40, 80, 120])
+def test_wrapped_licences_are_named_once(spark, texts, width):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+           "software and associated documentation files (the \"Software\"), to deal in the Software "
+           "without restriction, including without limitation the rights to use, copy, modify, merge, "
+           "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
+           "to whom the Software is furnished to do so, subject to the following conditions:")
+    lines = ["Some prose", "", *textwrap.wrap(mit, width), "", "Licensed under CC BY-NC 4.0.", "more"]
+    rows = licences.find_licences(documents(spark, ["\n".join(lines), *texts])).collect()
+    assert [(r.doc_id, r.paragraph, r.family) for r in rows if r.family] == [
+        (0, 2, "MIT"), (0, len(lines) - 2, "CC-BY-NC")]
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Made-up insults mark the toxic texts; half of them end in a form not seen in training."""
     rng = random.Random(1)
