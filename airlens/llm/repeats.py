@@ -10,9 +10,14 @@ rolling window of 7 words in one equals a reference block in the other. Hence:
    as the passages agree, and the smallest ``doc_id`` that holds each is found.
 3. Words inside a window that an earlier document holds are removed.
 
-Documents are dealt into parts. A part sends each window once, however often it
-occurs there, so a passage in a million documents costs a row per part, and what
-is shuffled in step 1 is four bytes a word. The parts themselves are shuffled once.
+Documents are dealt into parts of about ``PART_BYTES`` of text, however large the
+corpus and whatever the session's number of partitions; only a single longer text
+exceeds that. A part sends each window once, however often it occurs there, so a
+passage in a million documents costs a row per part, and what is shuffled in step 1
+is about four bytes a word. The parts themselves are shuffled once.
+
+Words are known by two independent 64-bit hashes. Windows count as equal only if
+the sums of both agree.
 """
 
 import re
@@ -28,8 +33,12 @@ from airlens.llm.common import extended
 
 WINDOW = 13
 BLOCK = (WINDOW + 1) // 2
-#: Odd factor of the rolling sums; sums wrap at 64 bits.
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes of text that one group of documents holds in memory.
+PART_BYTES = 16 << 20
+#: Tasks per stage. With more parts than this, a task works on several in turn.
+MOST_TASKS = 20_000
+#: Odd factors of the two rolling sums; sums wrap at 64 bits.
+FACTOR, CHECK_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 #: Bits of a block's hash that are sent beside its bucket; two more are flags.
 KEY_BITS = 30
 LAST = np.iinfo(np.int64).max
@@ -48,10 +57,11 @@ class Part:
         ids = documents.field("doc_id").fill_null(LAST).to_numpy(zero_copy_only=False)
         texts = documents.field("text")
         self.order = np.argsort(ids, kind="stable")
-        hashes = [np.fromiter(map(xxhash.xxh64_intdigest, self.words(texts[int(i)])), np.uint64)
-                  for i in self.order]
-        self.texts, self.sizes = texts, np.array([len(x) for x in hashes], np.int64)
-        self.hashes = np.concatenate([*hashes, np.zeros(0, np.uint64)])
+        digests = [b"".join(map(xxhash.xxh3_128_digest, self.words(texts[int(i)])))
+                   for i in self.order]
+        self.texts, self.sizes = texts, np.array([len(x) // 16 for x in digests], np.int64)
+        both = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2)
+        self.hashes, self.checks = np.ascontiguousarray(both[:, 0]), both[:, 1]
         self.ends = np.cumsum(self.sizes)
         self.place = np.arange(len(self.hashes)) - np.repeat(self.ends - self.sizes, self.sizes)
         self.left = np.repeat(self.sizes, self.sizes) - self.place
@@ -70,6 +80,13 @@ class Part:
             sums = sums * FACTOR + self.hashes[i:i + total]
         return starts, sums[starts]
 
+    def second(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """The independent second hash of the windows of ``size`` words at ``starts``."""
+        sums = np.zeros(len(starts), np.uint64)
+        for i in range(size):
+            sums = sums * CHECK_FACTOR + self.checks[starts + i]
+        return sums
+
     def blocks(self, buckets: int) -> tuple[np.ndarray, np.ndarray]:
         """Where rolling block-sized windows start, and bucket and key of each as one number."""
         starts, sums = self.windows(BLOCK)
@@ -82,11 +99,25 @@ def _runs(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)])
 
 
+def _equal_pairs(sums: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which equal (sum, check) pairs stand together, and where runs of them start.
+
+    Equal pairs keep the order they come in.
+    """
+    order = np.argsort(sums, kind="stable")
+    new, other = (x[order][1:] != x[order][:-1] for x in (sums, checks))
+    if (~new & other).any():  # different windows with the same first hash
+        order = np.lexsort((checks, sums))
+        new, other = (x[order][1:] != x[order][:-1] for x in (sums, checks))
+    return order, np.flatnonzero(np.concatenate([[True], new | other])[:len(order)])
+
+
 def _by(owner: np.ndarray, *values: np.ndarray) -> list[tuple]:
     """(owner, bytes of its values...) for each owner; equal owners stand together."""
     starts = _runs(owner)
+    ends = np.append(starts, len(owner))[1:]
     return [(int(owner[a]), *(v[a:b].tobytes() for v in values))
-            for a, b in zip(starts, [*starts[1:], len(owner)], strict=True)]
+            for a, b in zip(starts, ends, strict=True)]
 
 
 def _table(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.Table:
@@ -137,7 +168,8 @@ def _send_windows(buckets: int):
     """Each distinct long window around a hit, with the first document of the part that has it."""
     def run(table: pa.Table, hits: pa.Table) -> pa.Table:
         part, kinds = Part(table.column("document").combine_chunks()), {
-            "bucket": pa.int32(), "part": pa.int32(), "hashes": pa.binary(), "ids": pa.binary()}
+            "bucket": pa.int32(), "part": pa.int32(), "hashes": pa.binary(), "checks": pa.binary(),
+            "ids": pa.binary()}
         if not hits.num_rows:
             return _table([], kinds)
         keys, row = _gather(hits, "keys", np.uint32)
@@ -149,27 +181,30 @@ def _send_windows(buckets: int):
         before = np.cumsum(hit)
         starts, sums = part.windows(WINDOW)
         near = before[starts + WINDOW - BLOCK + 1] > before[starts]
-        sums, first = np.unique(sums[near], return_index=True)  # the first has the smallest id
-        ids, bucket = part.ids[starts[near][first]], _bucket(sums, buckets)
-        order = np.argsort(bucket, kind="stable")
+        starts, sums = starts[near], sums[near]
+        checks = part.second(starts, WINDOW)
+        order, first = _equal_pairs(sums, checks)
+        first = order[first]  # the first of equal windows has the smallest id
+        first = first[np.argsort(_bucket(sums[first], buckets), kind="stable")]
         number = table.column("part")[0].as_py()
-        return _table([(b, number, *v) for b, *v in _by(bucket[order], sums[order], ids[order])],
-                      kinds)
+        return _table([(b, number, *v) for b, *v in _by(
+            _bucket(sums[first], buckets), sums[first], checks[first], part.ids[starts[first]])], kinds)
     return run
 
 
 def _match_windows(packets: pa.Table) -> pa.Table:
     """For each part, the windows that a document of another part holds with a smaller id."""
     sums, row = _gather(packets, "hashes", np.uint64)
+    checks, _ = _gather(packets, "checks", np.uint64)
     ids, _ = _gather(packets, "ids", np.int64)
-    order = np.lexsort((ids, sums))
-    first = _runs(sums[order])
-    smallest = np.repeat(ids[order][first], np.diff(np.append(first, len(order))))
+    order, first = _equal_pairs(sums, checks)
+    smallest = np.repeat(np.minimum.reduceat(ids[order], first),
+                         np.diff(np.append(first, len(order))))
     order = order[ids[order] > smallest]
     order = order[np.argsort(row[order], kind="stable")]
     parts = packets.column("part").to_numpy()
-    return _table([(int(parts[i]), v) for i, v in _by(row[order], sums[order])],
-                  {"part": pa.int32(), "hashes": pa.binary()})
+    return _table([(int(parts[i]), *v) for i, *v in _by(row[order], sums[order], checks[order])],
+                  {"part": pa.int32(), "hashes": pa.binary(), "checks": pa.binary()})
 
 
 def cut(text: bytes, keep: np.ndarray) -> bytes:
@@ -184,15 +219,32 @@ def cut(text: bytes, keep: np.ndarray) -> bytes:
     return b"".join([*left, text[start:]])
 
 
+def _repeated_windows(part: Part, earlier: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a smaller id holds each long window, here or in another part; where they start."""
+    starts, sums = part.windows(WINDOW)
+    repeated = np.zeros(len(starts), bool)
+    if not len(starts):
+        return repeated, starts
+    checks = part.second(starts, WINDOW)
+    order, first = _equal_pairs(sums, checks)
+    sizes = np.diff(np.append(first, len(order)))
+    repeated[order] = part.ids[starts[order]] > np.repeat(part.ids[starts[order[first]]], sizes)
+    if earlier.num_rows:
+        known = [_gather(earlier, column, np.uint64)[0] for column in ("hashes", "checks")]
+        near = np.flatnonzero(np.isin(sums, known[0]))
+        order, first = _equal_pairs(np.concatenate([sums[near], known[0]]),
+                                    np.concatenate([checks[near], known[1]]))
+        held = np.maximum.reduceat(order, first) >= len(near)  # one of the run is from outside
+        held = order[np.repeat(held, np.diff(np.append(first, len(order))))]
+        repeated[near[held[held < len(near)]]] = True
+    return repeated, starts
+
+
 def _remove(table: pa.Table, earlier: pa.Table) -> pa.Table:
     """The documents of a part with what is left of their words and texts."""
     documents = table.column("document").combine_chunks()
     part = Part(documents)
-    starts, sums = part.windows(WINDOW)
-    _, first, same = np.unique(sums, return_index=True, return_inverse=True)
-    repeated = part.ids[starts] > part.ids[starts[first]][same]
-    if earlier.num_rows:
-        repeated |= np.isin(sums, _gather(earlier, "hashes", np.uint64)[0])
+    repeated, starts = _repeated_windows(part, earlier)
     change = np.zeros(len(part.hashes) + 1, np.int64)
     change[starts[repeated]] += 1
     np.subtract.at(change, starts[repeated] + WINDOW, 1)
@@ -219,25 +271,30 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     Returns (document, n_words, n_removed, kept, rest): ``document`` is the whole
     input row, ``kept`` the remaining words joined by single spaces. ``rest`` is the
     text with only the repeated passages cut out, its line breaks and indentation
-    as they were; it is null where nothing is removed. A null or empty text has no words. A null ``doc_id`` counts as larger than any other. Rows
-    that share a ``doc_id`` don't remove each other's words.
+    as they were; it is null where nothing is removed. A null or empty text has no
+    words. A null ``doc_id`` counts as larger than any other. Rows that share a
+    ``doc_id`` don't remove each other's words.
+
+    ``documents`` is read twice: first only to add up the bytes of text.
     """
-    spark = documents.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2 * buckets)).cast("int")
+    size = documents.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(64))).first()[0]
+    buckets = -(-(size or 0) // PART_BYTES) or 1
+    tasks = min(buckets, MOST_TASKS)
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)).cast("int")
     parts = (documents.select(part.alias("part"), F.struct("*").alias("document"))
-             .repartition(buckets, "part"))
+             .repartition(tasks, "part"))
 
     def grouped(frame: DataFrame, key: str):
-        return frame.repartition(buckets, key).groupBy(key)
+        return frame.repartition(tasks, key).groupBy(key)
 
     by_part = parts.groupBy("part")
     blocks = by_part.applyInArrow(_send_blocks(buckets), "bucket int, part int, keys binary")
     hits = grouped(blocks, "bucket").applyInArrow(_match_blocks,
                                                   "part int, bucket int, keys binary")
     windows = by_part.cogroup(grouped(hits, "part")).applyInArrow(
-        _send_windows(buckets), "bucket int, part int, hashes binary, ids binary")
-    earlier = grouped(windows, "bucket").applyInArrow(_match_windows, "part int, hashes binary")
+        _send_windows(buckets), "bucket int, part int, hashes binary, checks binary, ids binary")
+    earlier = grouped(windows, "bucket").applyInArrow(_match_windows,
+                                                      "part int, hashes binary, checks binary")
     schema = extended(parts.select("document"), n_words="long", n_removed="long", kept="string",
                       rest="string")
     return by_part.cogroup(grouped(earlier, "part")).applyInArrow(_remove, schema)

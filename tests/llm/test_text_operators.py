@@ -100,6 +100,48 @@ def test_repeated_passages_equal_plain_removal(spark, texts):
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
 
 
+def plain_removal(rows):
+    """Words, removed words and kept text of (doc_id, text) rows, window by window."""
+    first, out = {}, []
+    order = sorted(range(len(rows)), key=lambda i: (rows[i][0] is None, rows[i][0] or 0))
+    for i in order:
+        doc_id, words = rows[i][0], WORD.findall(rows[i][1] or "")
+        keep = [True] * len(words)
+        for start in range(len(words) - 12):
+            holder = first.setdefault(tuple(words[start:start + 13]), doc_id)
+            if holder is not None and holder != doc_id:
+                keep[start:start + 13] = [False] * 13
+        kept = [word for word, k in zip(words, keep, strict=True) if k]
+        out.append((doc_id, len(words), len(words) - len(kept), " ".join(kept)))
+    return sorted(out, key=str)
+
+
+@pytest.mark.parametrize("part_bytes", [1_500, 16 << 20])
+@pytest.mark.parametrize("case", ["no repeats", "short texts", "one text", "one copy", "null ids",
+                                  "repeated ids"])
+def test_repeats_in_unusual_tables(spark, monkeypatch, case, part_bytes):
+    rng = random.Random(3)
+    long = [" ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(60)) for _ in range(40)]
+    rows = {"no repeats": list(enumerate(long)),
+            "short texts": [(i, "only a few words") for i in range(30)],
+            "one text": [(5, long[0])],
+            "one copy": [*enumerate(long), (99, long[7])],
+            "null ids": [(None, long[0]), (None, long[0]), (3, long[0]), (4, None), (None, None)],
+            "repeated ids": [(1, long[0]), (1, long[0]), (2, long[0]), (2, long[1]), (3, long[1])]}[case]
+    monkeypatch.setattr(repeats, "PART_BYTES", part_bytes)
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    left = repeats.remove_repeats(frame).select("document.doc_id", "n_words", "n_removed", "kept")
+    assert sorted(map(tuple, left.collect()), key=str) == plain_removal(rows)
+
+
+def test_windows_with_one_equal_hash_are_told_apart():
+    sums = np.array([7, 7, 5, 7, 7, 5], np.uint64)
+    checks = np.array([1, 2, 9, 1, 2, 9], np.uint64)
+    order, first = repeats._equal_pairs(sums, checks)
+    assert [order[a:b].tolist() for a, b in zip(first, [*first[1:], 6], strict=True)] == [
+        [2, 5], [0, 3], [1, 4]]
+
+
 def test_text_around_a_repeated_passage_keeps_its_layout(spark, texts, scratch):
     passage = " ".join(f"word{i}" for i in range(13))
     around = ["def f():\n    return  1\n\n", "\n\tlast é line\n"]
@@ -237,6 +279,25 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, texts, scratch)
     assert len({r.doc_id for r in corpus_pipeline.pack(spark, frame, scratch).collect()}) == len(texts)
 
 
+@pytest.mark.parametrize("partitions", ["8", "200"])
+def test_whole_pipeline_on_texts_without_repeats(spark, scratch, partitions):
+    """Ordinary made-up prose: nothing to remove, so every document's tokens arrive."""
+    rng = random.Random(6)
+    rows = [" ".join(f"{rng.choice('abcdefgh')}{rng.randrange(5_000)}" for _ in range(rng.randint(1, 80)))
+            for _ in range(60)]
+    documents(spark, rows).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        packed = corpus_pipeline.run(spark, scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    library = tokenizers.Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    assert {r.doc_id: r.ids for r in packed} == {
+        i: [*library.encode(text, add_special_tokens=False).ids, 2] for i, text in enumerate(rows)}
+
+
 def test_packed_sequences_hold_the_tokens_of_whole_documents(spark, texts, scratch):
     library = tokenizers.Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     found = {}
