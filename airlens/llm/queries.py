@@ -1,10 +1,10 @@
 """One query per training-data operator, applied to the stored tables of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import (byte_bpe, exact_search, licences, multi_index, packing, repeats, sharding,
-                         simhash, token_counts, toxicity)
+from airlens.llm import (alignment, byte_bpe, exact_search, licences, multi_index, packing, quality,
+                         repeats, sharding, simhash, token_counts, toxicity, whitening)
 from airlens.llm.common import tokenizer_file
 
 
@@ -68,3 +68,30 @@ def highest_products(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every paragraph of a document that states a licence, with its family."""
     return licences.find_licences(_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in each document."""
+    return alignment.align_documents(
+        _table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model")).select(
+            "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, learned from labels not held out."""
+    def held_out(doc_id: str) -> Column:
+        return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
+    documents = _table(spark, folder, "documents")
+    model = quality.learn(documents, _table(spark, folder, "labels").where(~held_out("doc_id")))
+    return quality.score_documents(documents, model).select(
+        "document.doc_id", held_out("document.doc_id").alias("held_out"), "score", "predicted")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight strongest uncorrelated components of every embedding.
+
+    ``deviation`` is null where the exact value doesn't fit 64 bits.
+    """
+    return whitening.whiten(_table(spark, folder, "embeddings")).withColumn(
+        "deviation", F.col("deviation").try_cast("long"))
