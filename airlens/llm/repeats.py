@@ -16,8 +16,8 @@ exceeds that. A part sends each window once, however often it occurs there, so a
 passage in a million documents costs a row per part, and what is shuffled in step 1
 is about four bytes a word. The parts themselves are shuffled once.
 
-Words are known by two independent 64-bit hashes. Windows count as equal only if
-the sums of both agree.
+Words are known by two independent hashes. Windows count as equal only if the sums
+of both agree, 96 bits in all.
 """
 
 import re
@@ -34,7 +34,7 @@ from airlens.llm.common import extended
 WINDOW = 13
 BLOCK = (WINDOW + 1) // 2
 #: Bytes of text that one group of documents holds in memory.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 #: Tasks per stage. With more parts than this, a task works on several in turn.
 MOST_TASKS = 20_000
 #: Odd factors of the two rolling sums; sums wrap at 64 bits.
@@ -81,11 +81,11 @@ class Part:
         return starts, sums[starts]
 
     def second(self, starts: np.ndarray, size: int) -> np.ndarray:
-        """The independent second hash of the windows of ``size`` words at ``starts``."""
+        """An independent 32-bit hash of the windows of ``size`` words at ``starts``."""
         sums = np.zeros(len(starts), np.uint64)
         for i in range(size):
             sums = sums * CHECK_FACTOR + self.checks[starts + i]
-        return sums
+        return (sums >> np.uint64(32)).astype(np.uint32)
 
     def blocks(self, buckets: int) -> tuple[np.ndarray, np.ndarray]:
         """Where rolling block-sized windows start, and bucket and key of each as one number."""
@@ -195,7 +195,7 @@ def _send_windows(buckets: int):
 def _match_windows(packets: pa.Table) -> pa.Table:
     """For each part, the windows that a document of another part holds with a smaller id."""
     sums, row = _gather(packets, "hashes", np.uint64)
-    checks, _ = _gather(packets, "checks", np.uint64)
+    checks, _ = _gather(packets, "checks", np.uint32)
     ids, _ = _gather(packets, "ids", np.int64)
     order, first = _equal_pairs(sums, checks)
     smallest = np.repeat(np.minimum.reduceat(ids[order], first),
@@ -230,7 +230,8 @@ def _repeated_windows(part: Part, earlier: pa.Table) -> tuple[np.ndarray, np.nda
     sizes = np.diff(np.append(first, len(order)))
     repeated[order] = part.ids[starts[order]] > np.repeat(part.ids[starts[order[first]]], sizes)
     if earlier.num_rows:
-        known = [_gather(earlier, column, np.uint64)[0] for column in ("hashes", "checks")]
+        known = [_gather(earlier, column, kind)[0]
+                 for column, kind in (("hashes", np.uint64), ("checks", np.uint32))]
         near = np.flatnonzero(np.isin(sums, known[0]))
         order, first = _equal_pairs(np.concatenate([sums[near], known[0]]),
                                     np.concatenate([checks[near], known[1]]))
