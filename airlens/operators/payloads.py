@@ -5,15 +5,16 @@ JSON object whose ``results`` member is an array. Anything else is one kind of
 failure, checked in this order:
 
 * ``fetch_error``: no status, or a status other than 200;
-* ``malformed``: the body is null, empty, truncated, or not a JSON object;
+* ``malformed``: the body is null, empty, truncated, not a JSON object, or has
+  anything but white space around that object;
 * ``missing_results``: a JSON object whose ``results`` is absent, null or not
   an array.
 
 Bodies are parsed once, on the executors, with ``from_json`` against a
 declared schema. A mistyped value inside ``results`` only nulls that value
-(Spark keeps the rest of the record), so such a response stays usable. The
-two fallback checks (``json_object_keys`` and ``get_json_object``) run only for
-the rare bodies the main parse rejected.
+(Spark keeps the rest of the record), so such a response stays usable. Spark's
+JSON functions stop reading after the first value, so a second pass, which skips
+over the values without building them, checks that nothing else follows.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,21 +39,28 @@ def _results_text(body: Column) -> Column:
     return F.ltrim(F.get_json_object(body, "$.results"))
 
 
+def is_one_value(body: Column) -> Column:
+    """True when the body is exactly one JSON value, with nothing before or behind it.
+
+    Written as the first element of an array, such a body is followed by the second.
+    """
+    end = "end of body"
+    array = F.concat(F.lit("["), body, F.lit(f',"{end}"]'))
+    return F.get_json_object(array, "$[1]").eqNullSafe(F.lit(end))
+
+
 def is_json_object(body: Column, parsed: Column) -> Column:
-    """True when the body is a complete JSON object."""
-    return (parsed.isNotNull()
-            & (parsed["_corrupt_record"].isNull() | F.json_object_keys(body).isNotNull()))
+    """True when the body is exactly one complete JSON object."""
+    return parsed.isNotNull() & body.rlike(r"^\s*\{") & is_one_value(body)
 
 
 def response_kind(status: Column, body: Column, parsed: Column) -> Column:
     """Classify one response as ``ok`` or one kind of failure."""
     corrupt = parsed["_corrupt_record"]
     return (F.when(status.isNull() | (status != 200), F.lit(FETCH_ERROR))
-            .when(parsed.isNull() | ~F.endswith(F.regexp_replace(body, r"\s+$", ""), F.lit("}")),
-                  F.lit(MALFORMED))
+            .when(~F.coalesce(is_json_object(body, parsed), F.lit(False)), F.lit(MALFORMED))
             .when(parsed["results"].isNotNull(), F.lit(OK))
             .when(corrupt.isNull(), F.lit(MISSING_RESULTS))
-            .when(F.json_object_keys(body).isNull(), F.lit(MALFORMED))
             .when(F.startswith(_results_text(body), F.lit("[")), F.lit(OK))
             .otherwise(F.lit(MISSING_RESULTS)))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from airlens import schemas
 from airlens.functions import newest, pick_one
 from airlens.operators import alerts, analytics, catalog, readings
-from airlens.operators.responses import latest_failures
+from airlens.operators.responses import failed_lookups, latest_failures
 from airlens.sources import files, http
 
 
@@ -70,7 +70,8 @@ def collect_readings(spark: SparkSession, watchlist: DataFrame, api_key: str | N
     Under ``root``, ``responses`` and ``history`` gain the run as a partition,
     while ``readings`` (CSV) and ``failures`` hold the newest run only. Failed
     requests don't stop the job; a missing API key does, before any request.
-    ``options`` go to ``http.scan_latest``. Returns the run's stored readings.
+    ``options`` go to ``http.scan_latest``. Returns the readings that this attempt
+    stored: none if no request was answered, even if an earlier attempt had some.
     """
     start = (started_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
     run_id = start.strftime("%Y%m%d%H%M%S")
@@ -79,7 +80,36 @@ def collect_readings(spark: SparkSession, watchlist: DataFrame, api_key: str | N
                  .filter(F.col("run_id") == run_id))
     readings_job(watchlist, responses, f"{root}/readings", f"{root}/failures")
     files.write_snapshot(readings.readings_of_runs(watchlist, responses), f"{root}/history")
-    return files.read_history(spark, f"{root}/history").filter(F.col("run_id") == run_id)
+    run = files.read_history(spark, f"{root}/history").filter(F.col("run_id") == run_id)
+    return run.limit(0) if files.read_readings(spark, f"{root}/readings").isEmpty() else run
+
+
+def resume_run(spark: SparkSession, watchlist: DataFrame, api_key: str | None, root: str,
+               run_ids: Collection[str], **options) -> DataFrame:
+    """Finish readings runs that broke off, with the folders of ``collect_readings``.
+
+    Only watched locations without a usable stored response are requested. Readings of
+    each run are then matched from all its responses and replace those stored for it.
+    Returns the new responses; failed requests are among them and stop nothing.
+    """
+    answers = http.resume_latest(watchlist, api_key, run_ids, f"{root}/responses", **options)
+    responses = (spark.read.schema(schemas.LATEST_RESPONSES).parquet(f"{root}/responses")
+                 .filter(F.col("run_id").isin(list(run_ids))))
+    files.write_snapshot(readings.readings_of_runs(watchlist, responses), f"{root}/history")
+    return answers
+
+
+def resume_crawl(countries: DataFrame, api_key: str | None, root: str, **options) -> DataFrame:
+    """Finish crawls that broke off; pages are under ``root``/pages.
+
+    ``countries`` holds (crawl_id, country_id). The ``catalog`` folder is replaced only if
+    the newest crawl is complete now. Returns the new responses.
+    """
+    answers = http.resume_locations(countries, api_key, f"{root}/pages", **options)
+    pages = http.read_stored(countries.sparkSession, f"{root}/pages", "crawl_id")
+    if catalog.crawl_problems(catalog.newest_crawl(pages)).isEmpty():
+        files.write_catalog(catalog.sensor_catalog(pages, guard=False), f"{root}/catalog")
+    return answers
 
 
 def city_alert_run(spark: SparkSession, pages: DataFrame, selection: DataFrame,
@@ -99,8 +129,7 @@ def city_alert_run(spark: SparkSession, pages: DataFrame, selection: DataFrame,
     run_id = responses.select(F.max("run_id")).first()[0]
     current = responses.filter(F.col("run_id") == run_id)
     files.write_snapshot(readings.readings_of_runs(watchlist, current), f"{root}/history")
-    (latest_failures(current).join(watchlist.select("location_id"), "location_id", "left_semi")
-     .write.mode("overwrite").parquet(f"{root}/failures"))
+    failed_lookups(watchlist, responses).write.mode("overwrite").parquet(f"{root}/failures")
     stored = files.read_history(spark, f"{root}/history").filter(F.col("run_id") == run_id)
     return alerts.threshold_alerts(stored, limits)
 

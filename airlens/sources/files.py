@@ -5,11 +5,17 @@ Every reader declares its schema; nothing is inferred. Text formats are
 lossy with Spark's defaults (CSV trims outer spaces, escapes quotes with a
 backslash and cannot tell null from an empty string), so the writers and
 readers here set the options that make a round trip exact.
+
+In CSV a backslash is written as ``\\\\``, a line feed as ``\\n`` and a carriage
+return as ``\\r``. Each reading is therefore one line, which lets several tasks
+share a large file, and a text never looks like the null marker ``\\N``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -26,7 +32,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "\\N",
     "encoding": "UTF-8",
-    "multiLine": "true",
 }
 CSV_WRITE = {**CSV_OPTIONS, "emptyValue": '""'}
 CSV_READ = {**CSV_OPTIONS, "emptyValue": ""}
@@ -36,6 +41,26 @@ class MissingInputError(FileNotFoundError):
     """An input file the job needs does not exist."""
 
 
+def _texts(frame: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``change`` applied to every text column of readings."""
+    return frame.withColumns({name: change(F.col(name)) for name, kind in frame.dtypes
+                              if kind == "string" and name in schemas.READING_COLUMNS})
+
+
+def escape_lines(text: Column) -> Column:
+    """Text on one line: backslashes and line breaks as two characters each."""
+    for plain, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
+
+
+def unescape_lines(text: Column) -> Column:
+    """The text that ``escape_lines`` was given."""
+    between = F.transform(F.split(text, r"\\\\"), lambda part: F.replace(F.replace(
+        part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.when(F.contains(text, F.lit("\\")), F.array_join(between, "\\")).otherwise(text)
+
+
 def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
     """Read a watchlist kept as one JSON array spread over many lines.
 
@@ -96,11 +121,11 @@ def write_readings(readings: DataFrame, path: str, single_file: bool = False) ->
     out = readings.select(*schemas.READING_COLUMNS)
     if single_file:
         out = out.repartition(1).sortWithinPartitions("location_id", "sensor_id")
-    out.write.mode("overwrite").options(**CSV_WRITE).csv(path)
+    _texts(out, escape_lines).write.mode("overwrite").options(**CSV_WRITE).csv(path)
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.READINGS).options(**CSV_READ).csv(path)
+    return _texts(spark.read.schema(schemas.READINGS).options(**CSV_READ).csv(path), unescape_lines)
 
 
 def write_snapshot(history: DataFrame, root: str, fmt: str = "parquet") -> None:
@@ -110,10 +135,13 @@ def write_snapshot(history: DataFrame, root: str, fmt: str = "parquet") -> None:
     ``history`` and leaves every other run's partition untouched, so writing
     a run again is idempotent. Rows are clustered by run before the write so
     that each run's rows land in few files; a large run is split over several.
+    Files are sorted by time, so that slices of it skip most of their contents.
     """
     out = history.select(*schemas.HISTORY_COLUMNS).hint("rebalance", "run_id")
-    writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("run_id"))
+    if fmt == "csv":
+        out = _texts(out, escape_lines)
+    writer = (out.sortWithinPartitions("run_id", "datetime_utc").write.mode("overwrite")
+              .option("partitionOverwriteMode", "dynamic").partitionBy("run_id"))
     if fmt == "csv":
         writer.options(**CSV_WRITE).csv(root)
     else:
@@ -134,6 +162,6 @@ def read_history(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFr
         reader = reader.options(**CSV_READ).format("csv")
     else:
         reader = reader.format(fmt)
-    df = reader.load(root)
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:run_id=)?([^/=]+)/[^/]+$", 1)
-    return df.select(*schemas.READING_COLUMNS, folder.alias("run_id"))
+    history = reader.load(root).select(*schemas.READING_COLUMNS, folder.alias("run_id"))
+    return _texts(history, unescape_lines) if fmt == "csv" else history
