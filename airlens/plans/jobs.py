@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from airlens import schemas
 from airlens.functions import newest, pick_one
-from airlens.operators import alerts, analytics, catalog, readings
+from airlens.operators import alerts, analytics, catalog, readings, upkeep
 from airlens.operators.responses import failed_lookups, latest_failures
 from airlens.sources import files, http
+from airlens.sources.store import HistoryStore
+from airlens.streaming.ledger import read_or_none
 
 
 def catalog_job(pages: DataFrame, path: str, single_file: bool = False) -> None:
@@ -141,6 +143,59 @@ def dashboard_job(spark: SparkSession, history: DataFrame, path: str) -> DataFra
     return spark.read.schema(levels.schema).parquet(path).select(*levels.columns)
 
 
+def clean_history(spark: SparkSession, history: DataFrame, root: str) -> DataFrame:
+    """Part readings into sound ones and a quarantine, each in its own folder.
+
+    ``root``/history holds the sound ones as run partitions, ``root``/quarantine the others
+    with their reason. ``history`` itself stays as it is. Returns both, read back.
+    """
+    marked = upkeep.fault_reasons(history)
+    files.write_snapshot(marked.filter("reason IS NULL"), f"{root}/history")
+    marked.filter("reason IS NOT NULL").write.mode("overwrite").parquet(f"{root}/quarantine")
+    sound = read_or_none(spark, f"{root}/history", schemas.HISTORY)
+    faulty = spark.read.schema(marked.schema).parquet(f"{root}/quarantine")
+    if sound is None:
+        return faulty
+    return files.read_history(spark, f"{root}/history").withColumn(
+        "reason", F.lit(None).cast("string")).unionByName(faulty)
+
+
+def relabel_history(store: HistoryStore, watchlist: DataFrame, conflicts: str) -> None:
+    """Give the stored readings of each location the labels of the watchlist.
+
+    Locations that the watchlist itself labels in several ways keep theirs and are
+    written to the folder ``conflicts``, a row for each distinct label.
+    """
+    unclear = upkeep.location_labels(watchlist).filter("NOT clear")
+    (watchlist.select("location_id", "City", "location_name").distinct()
+     .join(unclear, "location_id", "left_semi").write.mode("overwrite").parquet(conflicts))
+    store.replace(upkeep.relabelled(store.read(), watchlist))
+
+
+def renew_watchlist(spark: SparkSession, watchlist: DataFrame, legacy: DataFrame, pages: DataFrame,
+                    path: str) -> DataFrame:
+    """Write one current watchlist made of two lists and the newest crawl, and read it back.
+
+    An incomplete crawl raises ``IncompleteCrawlError`` before anything is written.
+    """
+    catalog.check_complete(pages)
+    listing = catalog.sensor_catalog(pages, guard=False)
+    files.write_watchlist(upkeep.renewed_watchlist(watchlist, legacy, listing), path)
+    return files.read_watchlist(spark, path)
+
+
+def unlisted_sensors(spark: SparkSession, watchlists: DataFrame, pages: DataFrame,
+                     path: str) -> DataFrame:
+    """Replace ``path`` by the watched sensors that the newest crawl lacks, and read it back.
+
+    An incomplete crawl raises ``IncompleteCrawlError`` and leaves the folder as it was.
+    """
+    catalog.check_complete(pages)
+    found = upkeep.last_listings(watchlists, catalog.sensor_catalog(pages, guard=False), pages)
+    found.write.mode("overwrite").parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
 def _completed_runs(spark: SparkSession, progress: str) -> DataFrame:
     try:
         return spark.read.schema("run_id STRING").parquet(progress)

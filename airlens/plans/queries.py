@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.operators import (alerts, analytics, catalog, coverage, history, readings, responses,
-                               series)
+                               series, upkeep)
 from airlens.plans import jobs
 from airlens.session import shared_folder
 from airlens.tables import load
@@ -22,6 +22,11 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return load(spark, folder, name)
 
 
+def _watchlists(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the current and the older watchlist."""
+    return _t(spark, folder, "watchlist").unionByName(_t(spark, folder, "legacy_watchlist"))
+
+
 # ------------------------------------------------------------------ readings
 
 def latest_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,14 +278,37 @@ def sensor_uptime(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Coverage of both watchlists; the unlisted sensors are stored as a table of their own."""
-    watched = _t(spark, folder, "watchlist").unionByName(_t(spark, folder, "legacy_watchlist"))
+    """Coverage of both watchlists; ``unlisted_sensors`` names the sensors."""
     pages = _t(spark, folder, "location_pages")
     catalog.check_complete(pages)
-    listing = catalog.sensor_catalog(pages, guard=False)
-    (coverage.unlisted_sensors(watched, listing).filter("NOT listed").drop("listed")
-     .write.parquet(shared_folder(spark, "unlisted-sensors")))
-    return coverage.catalog_coverage(watched, listing)
+    return coverage.catalog_coverage(_watchlists(spark, folder), catalog.sensor_catalog(pages, guard=False))
+
+
+def unlisted_sensors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Watched sensors that the newest crawl no longer lists, as written to ``output``."""
+    return jobs.unlisted_sensors(spark, _watchlists(spark, folder), _t(spark, folder, "location_pages"),
+                                 output or shared_folder(spark, "unlisted-sensors"))
+
+
+def failed_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.failed_lookups(_watchlists(spark, folder), _t(spark, folder, "latest_responses"))
+
+
+# -------------------------------------------------------------------- upkeep
+
+def renew_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    """One current watchlist from both stored ones."""
+    return jobs.renew_watchlist(spark, _t(spark, folder, "watchlist"), _t(spark, folder, "legacy_watchlist"),
+                                _t(spark, folder, "location_pages"), shared_folder(spark, "watchlist"))
+
+
+def clean_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Sound readings and the quarantine, as stored apart."""
+    return jobs.clean_history(spark, _t(spark, folder, "readings_history"), shared_folder(spark, "cleaned"))
+
+
+def common_unit_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return upkeep.common_unit_levels(_t(spark, folder, "readings_history"))
 
 
 def city_exceedance_hours(spark: SparkSession, folder: str) -> DataFrame:
