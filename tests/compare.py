@@ -6,8 +6,8 @@ import os
 
 import duckdb
 
-TABLES = ["location_pages", "latest_responses", "watchlist", "selection", "readings_history",
-          "alert_limits"]
+TABLES = ["location_pages", "latest_responses", "watchlist", "legacy_watchlist", "selection",
+          "readings_history", "alert_limits"]
 
 
 def duck(folder: str):
