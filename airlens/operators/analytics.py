@@ -10,7 +10,7 @@ over already aggregated daily rows, whose size is bounded by the number of
 days.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.functions import (local_hour, parameter_of, unit_of, utc_day, utc_hour,
@@ -167,6 +167,16 @@ def approx_distinct_sensors(history: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("location_id", rsd).cast("bigint").alias("n_locations"))
 
 
+def period_starts(instant: str) -> Column:
+    """An array of (grain, bucket_start): the UTC hour, day, week and month of an instant."""
+    day = utc_day(instant)
+    starts = {grain: F.timestamp_seconds(F.unix_date(first).cast("bigint") * 86_400)
+              for grain, first in (("day", day), ("week", F.trunc(day, "week")),
+                                   ("month", F.trunc(day, "month")))}
+    return F.array(*(F.struct(F.lit(grain).alias("grain"), start.alias("bucket_start"))
+                     for grain, start in {"hour": utc_hour(instant), **starts}.items()))
+
+
 def dashboard_levels(history: DataFrame) -> DataFrame:
     """Levels of every sensor by UTC hour, day, week (from Monday) and month.
 
@@ -176,14 +186,8 @@ def dashboard_levels(history: DataFrame) -> DataFrame:
     m = (labelled_measurements(history, ["City", "sensor_name"])
          .withColumn("observed_at", utc_instant("datetime_utc"))
          .filter(F.col("observed_at").isNotNull()))
-    day = utc_day("observed_at")
-    starts = {grain: F.timestamp_seconds(F.unix_date(first).cast("bigint") * 86_400)
-              for grain, first in (("day", day), ("week", F.trunc(day, "week")),
-                                   ("month", F.trunc(day, "month")))}
-    buckets = F.array(*(F.struct(F.lit(grain).alias("grain"), start.alias("bucket_start"))
-                        for grain, start in {"hour": utc_hour("observed_at"), **starts}.items()))
     rows = m.select("City", "location_id", "sensor_id", parameter_of("sensor_name").alias("parameter"),
-                    unit_of("sensor_name").alias("unit"), "value", F.inline(buckets))
+                    unit_of("sensor_name").alias("unit"), "value", F.inline(period_starts("observed_at")))
     return rows.groupBy("grain", "bucket_start", "City", "location_id", "sensor_id",
                         "parameter", "unit").agg(*levels())
 

@@ -34,7 +34,9 @@ from pyspark.sql import types as T
 from airlens.operators.catalog import PAGE_KEYS, classify_pages, plan_pages
 from airlens.operators.payloads import OK
 from airlens.operators.readings import classify_latest
+from airlens.schemas import LATEST_RESPONSES, LOCATION_PAGES
 from airlens.session import stored
+from airlens.streaming.ledger import read_or_none
 
 API_KEY_HEADER = "X-API-Key"
 DEFAULT_BASE_URL = "https://api.airdata.example/v3"
@@ -184,6 +186,12 @@ def _store(fetched: DataFrame, output: str, partition: str, mode: str) -> None:
      .partitionBy(partition).parquet(output))
 
 
+def _known(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
+    """The responses stored so far, perhaps none."""
+    known = read_or_none(spark, output, schema)
+    return spark.createDataFrame([], schema) if known is None else known
+
+
 def scan_latest(watchlist: DataFrame, api_key: str | None, run_id: str, output: str, *,
                 base_url: str = DEFAULT_BASE_URL,
                 add_context: Callable[[DataFrame], DataFrame] | None = None, **options) -> None:
@@ -206,7 +214,7 @@ def resume_latest(watchlist: DataFrame, api_key: str | None, run_ids: Collection
     are requested. The answers are stored beside the earlier responses, and returned.
     Runs are few, as the schedule bounds them.
     """
-    usable = (classify_latest(read_stored(watchlist.sparkSession, output, "run_id"))
+    usable = (classify_latest(_known(watchlist.sparkSession, output, LATEST_RESPONSES))
               .filter(F.col("kind") == OK).select("run_id", "location_id"))
     runs = F.array(*map(F.lit, run_ids)).cast("array<string>")
     missing = (latest_requests(watchlist, base_url).withColumn("run_id", F.explode(runs))
@@ -253,8 +261,7 @@ def resume_locations(countries: DataFrame, api_key: str | None, output: str, *,
     spark = countries.sparkSession
 
     def request(pages: DataFrame) -> DataFrame:
-        known = read_stored(spark, output, "crawl_id")
-        usable = classify_pages(known).filter(F.col("kind") == OK).select(*PAGE_KEYS)
+        usable = classify_pages(_known(spark, output, LOCATION_PAGES)).filter(F.col("kind") == OK).select(*PAGE_KEYS)
         missing = pages.join(usable, PAGE_KEYS, "left_anti")
         answers = stored(_fetch(page_requests(missing, base_url, page_size), api_key, add_context,
                                 options), "answers")
@@ -263,7 +270,7 @@ def resume_locations(countries: DataFrame, api_key: str | None, output: str, *,
 
     wanted = countries.select("crawl_id", "country_id").distinct()
     first = request(wanted.withColumn("page", F.lit(1).cast("bigint")))
-    planned = plan_pages(read_stored(spark, output, "crawl_id")).filter(F.col("page") > 1)
+    planned = plan_pages(_known(spark, output, LOCATION_PAGES)).filter(F.col("page") > 1)
     return first.unionByName(request(planned.join(wanted, ["crawl_id", "country_id"], "left_semi")))
 
 

@@ -97,6 +97,47 @@ def stream_threshold_alerts(spark: SparkSession, source: str, limits: DataFrame,
     return _start(writer, checkpoint, available_now)
 
 
+ALERT_KEY = ["location_id", "location_name", "City", "sensor_id", "sensor_name", "datetime_utc",
+             "parameter", "unit", "threshold"]
+
+
+def live_alerts(spark: SparkSession, watchlist: DataFrame, source: str, limits: DataFrame,
+                checkpoint: str, output: str, files_per_batch: int = 1,
+                available_now: bool = True) -> StreamingQuery:
+    """Alert once for each watched measurement above its limit, as responses arrive.
+
+    Every usable response counts, whatever its run. A measurement reported again by
+    later runs, or redelivered, raises no second alert: each batch leaves out what
+    earlier ones wrote to ``output``. ``alerted_at`` is when the response was fetched,
+    and ``value`` the greatest of the responses fetched then. Files should arrive in
+    the order their responses were fetched. Read the alerts with ``read_live_alerts``.
+    """
+    watched = readings.watched_sensors(watchlist)
+
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        usable = classify_latest(batch).filter(F.col("kind") == OK)
+        keys = ("run_id", "location_id", "fetched_at")
+        found = alerts.with_limits(readings.match_readings(
+            watched, readings.measurements_of(usable, keys)), limits)
+        first = F.min(F.struct("fetched_at", F.negative("value").alias("below")))
+        new = (found.groupBy(*ALERT_KEY).agg(first.alias("first"))
+               .select(*ALERT_KEY, F.negative("first.below").alias("value"),
+                       F.col("first.fetched_at").alias("alerted_at")))
+        earlier = before_epoch(read_or_none(spark, output, with_epoch(new.schema)), epoch_id)
+        if earlier is not None:
+            same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in ALERT_KEY]
+            new = new.alias("new").join(earlier.alias("old"), same, "left_anti")
+        write_epoch(new, output, epoch_id)
+
+    stream = _source(spark, source, schemas.LATEST_RESPONSES, files_per_batch)
+    return _start(stream.writeStream.foreachBatch(process), checkpoint, available_now)
+
+
+def read_live_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """All alerts raised so far."""
+    return spark.read.parquet(output).drop("epoch")
+
+
 # ------------------------------------------------------------ sensor state
 
 STATE_COLUMNS = ["location_id", "sensor_id", "location_name", "City", "sensor_name",
