@@ -5,11 +5,13 @@ A paragraph is a line, or neighbouring lines over which a notice is wrapped.
 A logistic regression over word n-grams tells licence families from each other and
 from other prose. It is trained on the notices below, in many shortened and altered
 forms, against paragraphs of the corpus. Its probabilities are calibrated on forms
-it has not seen. A predicted family counts only if one of its notices is largely
-present in the paragraph; a paragraph that reads like a licence but matches no
-notice is reported as an unknown licence.
+it has not seen. The likeliest family counts whose distinguishing words stand in the
+paragraph and one of whose notices is largely present; a paragraph that reads like a
+licence but fits no family is reported as an unknown licence.
 """
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,6 +47,20 @@ NOTICES = {
                  "Attribution-NonCommercial 4.0 International License."],
     "CC-BY-SA": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons "
                  "Attribution-ShareAlike 4.0 International License."],
+    "CC-BY-ND": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons "
+                 "Attribution-NoDerivatives 4.0 International License."],
+    "CC-BY-NC-SA": ["Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons "
+                    "Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "CC-BY-NC-ND": ["Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons "
+                    "Attribution-NonCommercial-NoDerivatives 4.0 International License."],
+    "OFL": ["This Font Software is licensed under the SIL Open Font License, Version 1.1."],
+    "EPL": ["This program and the accompanying materials are made available under the terms of the "
+            "Eclipse Public License 2.0.", "Licensed under the Eclipse Public License, version 2.0."],
+    "EUPL": ["Licensed under the EUPL, Version 1.2.",
+             "Licensed under the European Union Public Licence, version 1.2."],
+    "BSL": ["Distributed under the Boost Software License, Version 1.0."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain.",
+                  "Released under the Unlicense."],
     "CC0": ["To the extent possible under law, the author has waived all copyright and related "
             "rights to this work.", "This work is dedicated to the public domain under CC0 1.0."],
     "All-Rights-Reserved": [
@@ -52,6 +68,36 @@ NOTICES = {
         "No part of this publication may be reproduced, stored in a retrieval system or transmitted "
         "in any form or by any means without the prior written permission of the publisher."],
 }
+#: SPDX identifier by family, for lines that state nothing else.
+IDENTIFIERS = {
+    "MIT": "MIT", "Apache": "Apache-2.0", "GPL": "GPL-3.0", "LGPL": "LGPL-2.1", "AGPL": "AGPL-3.0",
+    "BSD": "BSD-3-Clause", "ISC": "ISC", "MPL": "MPL-2.0", "OFL": "OFL-1.1", "EPL": "EPL-2.0",
+    "EUPL": "EUPL-1.2", "BSL": "BSL-1.0", "Unlicense": "Unlicense", "CC0": "CC0-1.0",
+    **{name: f"{name}-4.0" for name in NOTICES if name.startswith("CC-BY")}}
+#: Titles that stand alone above a licence or in a list.
+TITLES = {
+    "MIT": ["MIT License"], "Apache": ["Apache License 2.0", "Apache License"],
+    "GPL": ["GNU General Public License", "GPL license"], "LGPL": ["GNU Lesser General Public License"],
+    "AGPL": ["GNU Affero General Public License"], "BSD": ["BSD License", "Released under the BSD license."],
+    "ISC": ["ISC License"], "MPL": ["Mozilla Public License 2.0"], "OFL": ["SIL Open Font License"],
+    "EPL": ["Eclipse Public License"], "EUPL": ["European Union Public Licence"],
+    "BSL": ["Boost Software License"], "Unlicense": ["The Unlicense"]}
+for _family, _name in IDENTIFIERS.items():
+    NOTICES[_family] += [f"SPDX-License-Identifier: {_name}", f"License: {_name}",
+                         *TITLES.get(_family, [])]
+#: Words, one of which must stand in a paragraph for it to be named after the family.
+DISTINGUISHING = {
+    "MIT": ["mit", "free of charge to any person"], "Apache": ["apache"],
+    "GPL": ["gpl", "gnu general public"], "LGPL": ["lgpl", "lesser general public"],
+    "AGPL": ["agpl", "affero"], "BSD": ["bsd", "source and binary forms"],
+    "ISC": ["isc", "with or without fee"], "MPL": ["mpl", "mozilla public"], "OFL": ["ofl", "open font"],
+    "EPL": ["epl", "eclipse public"], "EUPL": ["eupl", "european union public"],
+    "BSL": ["bsl", "boost software"], "Unlicense": ["unlicense", "free and unencumbered software"],
+    "CC0": ["cc0", "public domain", "waived all copyright"],
+    "All-Rights-Reserved": ["all rights reserved", "prior written permission"]}
+#: The terms of a Creative Commons licence, behind what every such licence is called.
+CC_TERMS = re.compile(r"\b(?:cc by|commons attribution)((?: (?:nc|nd|sa|noncommercial|noderivatives"
+                      r"|noderivs|sharealike))*)\b")
 #: Prose that shares words with notices but grants nothing.
 OTHER_PROSE = [
     "The driver lost his license after the accident.", "A license is required to fish in this lake.",
@@ -59,7 +105,12 @@ OTHER_PROSE = [
     "The new version of the software will be released in May.", "He gave his permission to leave.",
     "The apache helicopter landed under fire.", "Copyright law is taught in the third year.",
     "Conditions of use differ from source to source.", "The creative director left the foundation.",
-    "All citizens have equal rights.", "The front seats are reserved for guests."]
+    "All citizens have equal rights.", "The front seats are reserved for guests.",
+    "You need a license to drive a car.", "The bar lost its license last year.",
+    "Her hunting license expired in May.", "They took away his license and his gun.",
+    "A later version of the work was shown to the general public.",
+    "Most of the general public preferred version 2 of the film.",
+    "The license plate was stolen.", "A pilot has to renew the license every two years."]
 FAMILIES = [*NOTICES, None]
 #: Punctuation separates words and digits count as zeros.
 _TABLE = bytes(48 if 48 <= b < 58 else b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
@@ -79,6 +130,16 @@ def word_pairs(words: list[bytes]) -> set[tuple[bytes, bytes]]:
     return set(zip(words, words[1:], strict=False))
 
 
+def is_distinguished(words: list[bytes], family: str) -> bool:
+    """Whether a paragraph holds words that only the licences of ``family`` use."""
+    text = b" ".join(words).decode()
+    if family in DISTINGUISHING:
+        return any(f" {phrase} " in f" {text} " for phrase in DISTINGUISHING[family])
+    short = {"noncommercial": "nc", "noderivatives": "nd", "noderivs": "nd", "sharealike": "sa"}
+    return any({short.get(term, term) for term in terms.split()} == set(family.lower().split("-")[2:])
+               for terms in CC_TERMS.findall(text))
+
+
 #: The word pairs of each notice and the number of its family.
 NOTICE_PAIRS = [(word_pairs(words_of(text)), i)
                 for i, texts in enumerate(NOTICES.values()) for text in texts]
@@ -125,7 +186,7 @@ def wrapped_notices(lines: list[list[bytes]], least: float) -> list[tuple[int, i
 class Classifier:
     """Probabilities of the families, the last being "no licence", and the notices' word pairs."""
 
-    def __init__(self, other: list[str], forms: int = 60, steps: int = 200, seed: int = 5):
+    def __init__(self, other: list[str], forms: int = 30, steps: int = 200, seed: int = 5):
         random = np.random.default_rng(seed)
         notices = [(words_of(text), i) for i, texts in enumerate(NOTICES.values()) for text in texts]
         self.pairs = [(set(zip(words, words[1:], strict=False)), i) for words, i in notices]
@@ -135,7 +196,8 @@ class Classifier:
         examples = []
         for words, family in notices:
             for _ in range(forms):
-                kept = [word for word in words if random.random() > 0.08]
+                # Leaving a word out of a short title would leave no licence.
+                kept = [word for word in words if len(words) < 6 or random.random() > 0.08]
                 around = prose[random.integers(len(prose))][:random.integers(12)]
                 examples.append((kept + around, family))
         examples += [(words, none) for words in prose]
@@ -181,6 +243,17 @@ class Classifier:
         return max(len(found & pairs) / len(pairs) for pairs, i in self.pairs if i == family)
 
 
+    def name(self, words: list[bytes], chances: np.ndarray, least: float) -> tuple[int, float]:
+        """The likeliest family that the words bear out, or -1, and its agreement."""
+        order = np.argsort(-chances[:-1])
+        for family in order[:5].tolist():
+            if is_distinguished(words, FAMILIES[family]):
+                share = self.agreement(words, family)
+                if share >= least:
+                    return family, share
+        return -1, self.agreement(words, int(order[0]))
+
+
 def train(documents: DataFrame, sample_texts: int = 300, paragraphs: int = 1_500) -> Classifier:
     """Fit the classifier; ``sample_texts`` texts show what other prose looks like.
 
@@ -196,7 +269,7 @@ def train(documents: DataFrame, sample_texts: int = 300, paragraphs: int = 1_500
             if i not in wrapped and all(len(found & pairs) < 0.5 * len(pairs)
                                         for pairs, _ in NOTICE_PAIRS):
                 other.append(text[i])
-    return Classifier(other[:paragraphs] + 5 * OTHER_PROSE)
+    return Classifier(other[:paragraphs] + 20 * OTHER_PROSE)
 
 
 def find_licences(documents: DataFrame, threshold: float = 0.5, agreement: float = 0.6) -> DataFrame:
@@ -204,8 +277,9 @@ def find_licences(documents: DataFrame, threshold: float = 0.5, agreement: float
 
     A paragraph is a line of ``text``, numbered from 0; a notice wrapped over several
     lines is one paragraph with the number of its first. ``family`` is null for a
-    paragraph that is likelier than ``threshold`` to be a licence while no notice of
-    the predicted family agrees with it in ``agreement`` of its word pairs. Null
+    paragraph that is likelier than ``threshold`` to be a licence while none of the
+    likeliest families has a distinguishing word in it and a notice that agrees with it
+    in ``agreement`` of the notice's word pairs. Null
     and empty texts have no paragraphs; a table without texts gives no rows.
     """
     sent = documents.sparkSession.sparkContext.broadcast(train(documents))
@@ -219,9 +293,8 @@ def find_licences(documents: DataFrame, threshold: float = 0.5, agreement: float
             chances = classifier.probabilities([classifier.known(words) for words in judged])
             within, paragraphs = {}, []  # the family of the wrapped notice that a line is part of
             for place in np.flatnonzero(1 - chances[:, -1] >= threshold):
-                family = int(chances[place, :-1].argmax())
-                share = classifier.agreement(judged[place], family)
-                named = FAMILIES[family if share >= agreement else -1]
+                family, share = classifier.name(judged[place], chances[place], agreement)
+                named = FAMILIES[family]
                 line = int(place) - len(runs)
                 if line < 0:
                     line, end, expected = runs[place]

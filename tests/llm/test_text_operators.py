@@ -223,6 +223,25 @@ def test_licences_are_found_and_prose_is_not(spark, texts):
     assert licences.find_licences(documents(spark, [])).count() == 0
 
 
+def test_short_and_similar_notices_get_the_right_family(spark, texts):
+    notices = {
+        "SPDX-License-Identifier: MIT": "MIT", "MIT License": "MIT", "License: GPL-3.0": "GPL",
+        "// SPDX-License-Identifier: GPL-2.0-only": "GPL", "Apache License 2.0": "Apache",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Released under the BSD license": "BSD", "Licensed under CC BY-ND 4.0.": "CC-BY-ND",
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA", "Licensed under CC BY 4.0.": "CC-BY",
+        "This Font Software is licensed under the SIL Open Font License, Version 1.1.": "OFL",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International "
+        "License.": "CC-BY-ND", "Licensed under the Eclipse Public License 2.0": "EPL",
+        "Licensed under the EUPL-1.2": "EUPL", "Distributed under the Boost Software License, Version 1.0.": "BSL",
+        "Licensed under the GNU Lesser General Public License, version 3.": "LGPL",
+        "Licensed under the Apache License, Version 2.0.": "Apache", "All rights reserved.": "All-Rights-Reserved"}
+    prose = ["She studied at the institute and got her license.", "The boost came too late for the software firm.",
+             "An eclipse is a public event.", "The font was open.", "Rights and duties are listed below."]
+    rows = licences.find_licences(documents(spark, [*notices, *prose, *texts])).collect()
+    assert {list(notices)[r.doc_id] if r.doc_id < len(notices) else r.doc_id: r.family for r in rows} == notices
+
+
 def test_reserved_rights_are_a_family_of_their_own(spark, texts):
     notices = ["All rights reserved.", "Some prose\nCopyright (c) 2021 The Authors. All rights reserved.",
                "All the seats were reserved.", "She knows all her rights."]
