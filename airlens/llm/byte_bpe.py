@@ -11,16 +11,17 @@ itself. Parts repeat a lot, so every worker remembers the ones it met last.
 """
 
 import base64
-import hashlib
 import struct
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from airlens.llm.common import Cache, map_batches, texts_of
+from airlens.llm.common import Cache, extended, map_batches, texts_of
 
 #: How a text is cut into parts that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -102,33 +103,41 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=2)
-def _coder(path: str) -> tuple[ByteBpe, Cache]:
-    """The coder of a rank file, and for each part its ids as text, their number and bytes."""
+def _coder(path: str) -> tuple[ByteBpe, Cache, pa.Array]:
+    """The coder of a rank file, the ids of each part as 32-bit numbers, and all pieces."""
     coder = ByteBpe(read_ranks(path))
+    parts = Cache(lambda part: np.array(coder.encode_part(part), np.int32).tobytes(), CACHED_PARTS)
+    return coder, parts, pa.array(coder.pieces, pa.large_binary())
 
-    def round_trip(part: str) -> tuple[str, int, bytes]:
-        ids = coder.encode_part(part)
-        return ",".join(map(str, ids)), len(ids), coder.decode(ids)
-    return coder, Cache(round_trip, CACHED_PARTS)
 
+def encode(documents: DataFrame, ranks_path: str) -> DataFrame:
+    """(doc_id, ids) of every whole text.
 
-def encode_digest(documents: DataFrame, ranks_path: str) -> DataFrame:
-    """Encode and decode whole texts: (doc_id, n_tokens, ids_sha256, decoded_sha256).
+    A null text is the empty text and has no ids. Other columns are ignored, repeated
+    rows are repeated.
+    """
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        coder, parts, _ = _coder(ranks_path)
+        found = [b"".join(map(parts.__getitem__, coder.split(text))) for text in texts_of(batch)]
+        ends = np.cumsum([0, *(len(ids) // 4 for ids in found)])
+        ids = np.frombuffer(b"".join(found), np.int32)
+        return pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(
+            pa.array(ends, pa.int32()), pa.array(ids))], ["doc_id", "ids"])
+    return map_batches(documents.select("doc_id", "text"), run, "doc_id long, ids array<int>")
+
+
+def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """Add ``decoded``, the bytes that each row's ``ids`` stand for; none for null ids.
 
-    ``ids_sha256`` digests the decimal ids joined by commas, ``decoded_sha256``
-    the bytes the ids decode to. A null text is the empty text: no ids, and the
-    digest of nothing. Other columns are ignored, repeated rows are repeated.
+    Ids cut out of a text may begin or end inside a character, hence bytes.
     """
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        coder, parts = _coder(ranks_path)
-        counts, ids, decoded = [], [], []
-        for text in texts_of(batch):
-            found = [parts[part] for part in coder.split(text)]
-            counts.append(sum(n for _, n, _ in found))
-            ids.append(hashlib.sha256(",".join([x for x, _, _ in found]).encode()).hexdigest())
-            decoded.append(hashlib.sha256(b"".join([x for _, _, x in found])).hexdigest())
-        return pa.record_batch([batch.column("doc_id"), pa.array(counts, pa.int64()),
-                                pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
-                               ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-    return map_batches(documents.select("doc_id", "text"), run,
-                       "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        ids = batch.column("ids")
+        pieces = _coder(ranks_path)[2].take(ids.flatten())
+        places = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy()])
+        ends = np.append(0, np.cumsum(pc.binary_length(pieces).to_numpy()))[places]
+        decoded = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int64)), pieces.buffers()[2]])
+        return pa.record_batch([*batch.columns, decoded.cast(pa.binary())],
+                               [*batch.schema.names, "decoded"])
+    return map_batches(encoded, run, extended(encoded, decoded="binary"))

@@ -20,8 +20,12 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document encoded to ids and decoded again, as digests that show it unchanged."""
-    return byte_bpe.encode_digest(_table(spark, folder, "documents"),
-                                  tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.encode(_table(spark, folder, "documents"), ranks)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return byte_bpe.decode(encoded, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

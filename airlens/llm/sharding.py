@@ -64,13 +64,21 @@ def assign_shards(documents: DataFrame, limit: int = 64 << 20, key: str = "doc_i
     """(key, n_bytes, shard, shard_bytes, shard_rows) for every row of ``documents``.
 
     ``n_bytes`` is the size of ``text`` in UTF-8, 0 for null. Shards hold at most
-    ``limit`` bytes, except that rows with one key, or a single larger row, are
-    never parted. Rows without a key count as having the same one. The only shard
-    of a small table has the empty name; no rows give no shards.
+    ``limit`` bytes, except for a single larger row. Rows with one key share a hash, and so
+    a shard, unless they exceed an eighth of the limit: then they are hashed in several
+    parts. Rows without a key count as having the same one. The only shard of a small
+    table has the empty name; no rows give no shards.
     """
     sizes = stored(documents.select(
-        key, F.xxhash64(key).alias("hash"),
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")), "sizes")
+        key, F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.monotonically_increasing_id().alias("row")), "sizes")
+    parts = F.ceil(F.sum("n_bytes") * 8 / limit)
+    heavy = (sizes.groupBy(F.col(key).alias("heavy")).agg(parts.alias("parts"), F.count("*").alias("n"))
+             .where("parts > 1 AND n > 1").drop("n"))
+    part = F.pmod(F.xxhash64("row"), F.col("parts"))
+    sizes = stored(sizes.join(heavy, F.col(key).eqNullSafe(F.col("heavy")), "left").select(
+        key, "n_bytes", F.when(part > 0, F.xxhash64(key, part)).otherwise(F.xxhash64(key)).alias("hash")),
+        "hashed-sizes")
     entries, bits = directory(sizes, limit)
     return (sizes.withColumn("entry", _leading(bits)).join(entries, "entry")
             .select(key, "n_bytes", "shard", "shard_bytes", "shard_rows"))

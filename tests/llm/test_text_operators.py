@@ -14,7 +14,7 @@ import tokenizers
 import xxhash
 
 import corpus_pipeline
-from airlens.llm import (byte_bpe, licences, packing, repeats, sharding, simhash, token_counts,
+from airlens.llm import (byte_bpe, licences, packing, queries, repeats, sharding, simhash, token_counts,
                          toxicity)
 from airlens.llm.common import tokenizer_file
 from airlens.llm.components import connected_components
@@ -166,7 +166,22 @@ def test_byte_bpe_equals_the_library_and_decodes(spark, texts):
     ranks = byte_bpe.read_ranks(path)
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks,
                                 special_tokens={})
-    for row in byte_bpe.encode_digest(documents(spark, texts), path).collect():
+    rows = byte_bpe.decode(byte_bpe.encode(documents(spark, texts), path), path).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        text = texts[row.doc_id] or ""
+        assert row.ids == library.encode_ordinary(text)
+        assert bytes(row.decoded) == text.encode()
+    assert byte_bpe.decode(byte_bpe.encode(documents(spark, []), path), path).count() == 0
+    cut = spark.createDataFrame([([ranks["é".encode()[:1]]],), ([],), (None,)], "ids array<int>")
+    assert [bytes(r.decoded) for r in byte_bpe.decode(cut, path).collect()] == [b"\xc3", b"", b""]
+
+
+def test_round_trip_digests(spark, texts, scratch):
+    documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, special_tokens={},
+                                mergeable_ranks=byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
+    for row in queries.document_round_trip(spark, scratch).collect():
         text = texts[row.doc_id] or ""
         ids = library.encode_ordinary(text)
         assert row.n_tokens == len(ids)
@@ -212,6 +227,15 @@ def test_shards_fit_and_share_their_bits(spark, texts):
     assert {r.shard for r in sharding.assign_shards(documents(spark, ["a", None])).collect()} == {""}
 
 
+@pytest.mark.parametrize("ids", [[7] * 300, [None] * 150 + list(range(150))])
+def test_rows_with_one_key_are_spread_over_shards(spark, ids):
+    frame = spark.createDataFrame([(i, "x" * 100) for i in ids], "doc_id long, text string")
+    shards = {}
+    for row in sharding.assign_shards(frame, limit=2_000).collect():
+        shards[row.shard] = shards.get(row.shard, 0) + row.n_bytes
+    assert sum(shards.values()) == 30_000 and max(shards.values()) <= 2_000
+
+
 def test_licences_are_found_and_prose_is_not(spark, texts):
     notices = ["Released under the MIT License.", "Some prose\nLicensed under CC BY-NC 3.0.\nmore",
                "this work is licensed under the GNU General Public License, version 2",
