@@ -7,12 +7,15 @@ vector that can't reach the k-th best even so is dropped, and the next dimension
 are read for the survivors alone.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.llm.vectors import matrix, search_blocks, usable_vectors
+from airlens.llm import vectors
+from airlens.llm.vectors import matrix, usable_vectors
 
 #: Dimensions that are added up between two rounds of pruning.
 DIMENSIONS = 16
@@ -57,9 +60,14 @@ def top_products(embeddings: DataFrame, every: int = 50, k: int = 5, scale: int
     rows = usable_vectors(embeddings).withColumn(
         "vector", F.transform("vector", lambda x: F.floor(scale * x).cast("double")))
 
-    def search(block: pa.Table, asked: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    blocks = -(-rows.count() // vectors.BLOCK) or 1
+    queries = rows.where(F.col("vec_id") % every == 0).withColumn(
+        "blocks", F.sequence(F.lit(0), F.lit(blocks - 1)))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+
+    def prepare(block: pa.Table) -> Callable[[pa.RecordBatch], list]:
         columns = np.ascontiguousarray(matrix(block.column("vector")).T)
         left = remaining_lengths(columns)
-        return [search_columns(columns, left, query, k + 1)  # one more: the query finds itself
-                for query in matrix(asked.column("vector"))]
-    return search_blocks(rows, rows.where(F.col("vec_id") % every == 0), k, "long", search)
+        return lambda asked: [search_columns(columns, left, query, k + 1)  # the query finds itself too
+                              for query in matrix(asked.column("vector"))]
+    return vectors.search_blocks(rows, queries, blocks, k, "long", prepare)

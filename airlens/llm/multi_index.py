@@ -4,12 +4,14 @@ Each half of a vector is quantised by its own codebook, and the pair of nearest
 centroids is the vector's cell: two codebooks of 64 make 4,096 cells. A query
 visits cells from the nearest pair on, which a heap yields in order without
 sorting all pairs, until the cells hold a given share of all vectors. What the
-visited cells hold is ranked by the exact inner product.
+visited cells hold is ranked by the exact inner product. Neighbouring cells lie in
+one block of rows, and a query is sent only to blocks that hold a cell it visits.
 
 The share sets the recall. Vectors with little structure, whose neighbours are
 hardly nearer than the rest, need about half to find nine in ten neighbours.
 """
 
+from collections.abc import Callable
 from heapq import heappop, heappush
 
 import numpy as np
@@ -17,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlens.llm import vectors
 from airlens.llm.common import extended, map_batches
-from airlens.llm.vectors import matrix, search_blocks, usable_vectors
+from airlens.llm.vectors import matrix, usable_vectors
 
 
 def nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -88,20 +91,43 @@ def nearest_neighbours(embeddings: DataFrame, every: int = 20, k: int = 20, shar
         counts[row["cell"]] = row["count"]
     wanted = max(k + 1, int(np.ceil(share * counts.sum())))
 
+    blocks = -(-int(counts.sum()) // vectors.BLOCK) or 1
+    ends = np.cumsum(counts)
+    starts = ends - counts
+
+    def place(batch: pa.RecordBatch) -> pa.RecordBatch:
+        # Rows of a cell spread over the places from its start on, so a large one spans blocks.
+        cells, spread = batch.column("cell").to_numpy(), batch.column("spread").to_numpy()
+        block = (starts[cells] + spread % counts[cells]) // vectors.BLOCK
+        return batch.append_column("block", pa.array(block.astype(np.int32)))
+    spread = entries.withColumn("spread", F.pmod(F.xxhash64("vec_id"), F.lit(2 ** 62)))
+    placed = map_batches(spread, place, extended(spread, block="int")).drop("spread")
+
     def visit(batch: pa.RecordBatch) -> pa.RecordBatch:
         points = matrix(batch.column("vector"))
         near = zip(-points[:, :half] @ books[0].T, -points[:, half:] @ books[1].T, strict=True)
-        seen = [np.packbits(visited_cells(a, b, counts.reshape(-1, width), wanted)).tobytes()
-                for a, b in near]
-        return batch.append_column("visited", pa.array(seen, pa.binary()))
+        seen, reached = [], []
+        for first, second in near:
+            cells = visited_cells(first, second, counts.reshape(-1, width), wanted).ravel()
+            seen.append(np.packbits(cells).tobytes())
+            held = np.flatnonzero(cells & (counts > 0))
+            steps = np.zeros(blocks + 1, int)  # +1 where a cell's blocks begin, -1 after they end
+            np.add.at(steps, starts[held] // vectors.BLOCK, 1)
+            np.add.at(steps, (ends[held] - 1) // vectors.BLOCK + 1, -1)
+            reached.append(np.flatnonzero(np.cumsum(steps)).astype(np.int32))
+        return (batch.append_column("visited", pa.array(seen, pa.binary()))
+                .append_column("blocks", pa.array(reached, pa.list_(pa.int32()))))
     queries = rows.where(F.col("vec_id") % every == 0)
-    queries = map_batches(queries, visit, extended(queries, visited="binary"))
+    queries = map_batches(queries, visit, extended(queries, visited="binary", blocks="array<int>"))
 
-    def rank(block: pa.Table, asked: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    def prepare(block: pa.Table) -> Callable[[pa.RecordBatch], list]:
         points, cells = matrix(block.column("vector")), block.column("cell").to_numpy()
-        found = []
-        for vector, visited in zip(matrix(asked.column("vector")), asked.column("visited"), strict=True):
-            places = np.flatnonzero(np.unpackbits(np.frombuffer(visited.as_py(), np.uint8))[cells])
-            found.append((places, points[places] @ vector))
-        return found
-    return search_blocks(entries, queries, k, "double", rank)
+
+        def rank(asked: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
+            found = []
+            for vector, visited in zip(matrix(asked.column("vector")), asked.column("visited"), strict=True):
+                places = np.flatnonzero(np.unpackbits(np.frombuffer(visited.as_py(), np.uint8))[cells])
+                found.append((places, points[places] @ vector))
+            return found
+        return rank
+    return vectors.search_blocks(placed, queries, blocks, k, "double", prepare)

@@ -1,16 +1,21 @@
-"""Searching a set of query vectors against all vectors, block against block."""
+"""Searching a set of query vectors against blocks of all vectors.
 
-from collections.abc import Callable
+Every vector is sent to one block and stays in memory there while the queries for
+that block stream past. A block passes on its few best rows for each query.
+"""
+
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.session import stored
 
-#: Vectors in a block of rows and in a block of queries.
-BLOCK = 4_096
+#: Vectors in a block, roughly. One task holds one block.
+BLOCK = 16_384
 
 
 def usable_vectors(embeddings: DataFrame, allow_zero: bool = True) -> DataFrame:
@@ -47,42 +52,46 @@ def best(scores: np.ndarray, k: int) -> np.ndarray:
     return np.concatenate([above, np.flatnonzero(scores == least)[:k - len(above)]])
 
 
-def search_blocks(rows: DataFrame, queries: DataFrame, k: int, score: str,
-                  search: Callable[[pa.Table, pa.Table], list[tuple[np.ndarray, np.ndarray]]]
-                  ) -> DataFrame:
+def search_blocks(rows: DataFrame, queries: DataFrame, blocks: int, k: int, score: str,
+                  prepare: Callable[[pa.Table], Callable[[pa.RecordBatch], list]]) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` best rows, ties to the smaller id.
 
-    ``search`` gets a block of rows by ascending id and a block of queries, and
-    returns for each query the places of the rows it found and their scores. Both
-    blocks are bounded, and a block passes on at most ``k`` rows for each query.
+    ``rows`` name the ``block`` they belong to, from 0 to ``blocks`` - 1, and ``queries``
+    the ``blocks`` they have to see. ``prepare`` gets the rows of a block by ascending id
+    and returns a function that gives, for each query of a batch, the places of the rows
+    it found and their scores. A query never finds itself.
     """
     kind = {"long": pa.int64(), "double": pa.float64()}[score]
-
-    row_blocks, query_blocks = (-(-frame.count() // BLOCK) or 1 for frame in (rows, queries))
-
-    def dealt(frame: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return (frame.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
-    row_side = dealt(rows, "row_block", row_blocks, "query_block", query_blocks)
-    query_side = dealt(queries, "query_block", query_blocks, "row_block", row_blocks)
-
-    def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = []
-        if left.num_rows and right.num_rows:
-            left = left.sort_by("vec_id")
-            ids, names = left.column("vec_id").to_numpy(), right.column("vec_id").to_numpy()
-            for name, (places, scores) in zip(names, search(left, right), strict=True):
+    sides = rows.withColumn("asks", F.lit(False)).unionByName(
+        queries.withColumn("block", F.explode("blocks")).drop("blocks").withColumn("asks", F.lit(True)),
+        allowMissingColumns=True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, search, ids = [], None, None
+        for batch in batches:  # all rows of the block, then its queries
+            asks = batch.column("asks")
+            held.append(batch.filter(pc.invert(asks)))
+            asked = batch.filter(asks)
+            if not asked.num_rows:
+                continue
+            if search is None:
+                block = pa.Table.from_batches(held).sort_by("vec_id")
+                ids, search = block.column("vec_id").to_numpy(), prepare(block) if len(block) else None
+                held = []
+            if search is None:
+                return
+            found = []
+            for name, (places, scores) in zip(asked.column("vec_id").to_pylist(), search(asked), strict=True):
                 other = ids[places] != name
                 places, scores = places[other], scores[other]
                 top = best(scores, k)
                 found.append((np.full(len(top), name), ids[places[top]], scores[top]))
-        columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [[], [], []]
-        return pa.table([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                         pa.array(columns[2]).cast(kind)], ["query_id", "vec_id", "score"])
+            names, others, scores = (np.concatenate(column) for column in zip(*found, strict=True))
+            yield pa.record_batch([pa.array(names, pa.int64()), pa.array(others, pa.int64()),
+                                   pa.array(scores).cast(kind)], ["query_id", "vec_id", "score"])
 
-    keys = ["row_block", "query_block"]
-    found = row_side.groupBy(*keys).cogroup(query_side.groupBy(*keys)).applyInArrow(
-        run, f"query_id long, vec_id long, score {score}")
+    found = (sides.repartitionById(blocks, "block").sortWithinPartitions("asks")
+             .mapInArrow(run, f"query_id long, vec_id long, score {score}"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
