@@ -19,8 +19,7 @@ from airlens.operators.payloads import OK
 from airlens.operators.readings import classify_latest
 from airlens.operators.responses import latest_failures
 from airlens.sources import files
-from airlens.streaming.ledger import (before_epoch, read_or_none, with_epoch, write_epoch,
-                                      write_partitions)
+from airlens.streaming.ledger import Ledger, month_of, period_of, write_partitions
 
 MEASUREMENT_KEY = ["location_id", "sensor_id", "datetime_utc"]
 
@@ -99,6 +98,13 @@ def stream_threshold_alerts(spark: SparkSession, source: str, limits: DataFrame,
 
 ALERT_KEY = ["location_id", "location_name", "City", "sensor_id", "sensor_name", "datetime_utc",
              "parameter", "unit", "threshold"]
+_ALERTS = (
+    "location_id BIGINT, location_name STRING, City STRING, sensor_id BIGINT, sensor_name STRING, "
+    "datetime_utc STRING, parameter STRING, unit STRING, threshold DOUBLE, value DOUBLE, alerted_at TIMESTAMP")
+
+
+def _raised(spark: SparkSession, output: str) -> Ledger:
+    return Ledger(spark, output, _ALERTS, lambda alerts: alerts, month_of("datetime_utc"))
 
 
 def live_alerts(spark: SparkSession, watchlist: DataFrame, source: str, limits: DataFrame,
@@ -112,7 +118,7 @@ def live_alerts(spark: SparkSession, watchlist: DataFrame, source: str, limits:
     and ``value`` the greatest of the responses fetched then. Files should arrive in
     the order their responses were fetched. Read the alerts with ``read_live_alerts``.
     """
-    watched = readings.watched_sensors(watchlist)
+    watched, raised = readings.watched_sensors(watchlist), _raised(spark, output)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         usable = classify_latest(batch).filter(F.col("kind") == OK)
@@ -123,11 +129,8 @@ def live_alerts(spark: SparkSession, watchlist: DataFrame, source: str, limits:
         new = (found.groupBy(*ALERT_KEY).agg(first.alias("first"))
                .select(*ALERT_KEY, F.negative("first.below").alias("value"),
                        F.col("first.fetched_at").alias("alerted_at")))
-        earlier = before_epoch(read_or_none(spark, output, with_epoch(new.schema)), epoch_id)
-        if earlier is not None:
-            same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in ALERT_KEY]
-            new = new.alias("new").join(earlier.alias("old"), same, "left_anti")
-        write_epoch(new, output, epoch_id)
+        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in ALERT_KEY]
+        raised.add(new.alias("new").join(raised.read(epoch_id).alias("old"), same, "left_anti"), epoch_id)
 
     stream = _source(spark, source, schemas.LATEST_RESPONSES, files_per_batch)
     return _start(stream.writeStream.foreachBatch(process), checkpoint, available_now)
@@ -135,7 +138,7 @@ def live_alerts(spark: SparkSession, watchlist: DataFrame, source: str, limits:
 
 def read_live_alerts(spark: SparkSession, output: str) -> DataFrame:
     """All alerts raised so far."""
-    return spark.read.parquet(output).drop("epoch")
+    return _raised(spark, output).read()
 
 
 # ------------------------------------------------------------ sensor state
@@ -144,6 +147,14 @@ STATE_COLUMNS = ["location_id", "sensor_id", "location_name", "City", "sensor_na
                  "observed_at", "value", "run_id"]
 _STATE_ORDER = ["observed_at", "run_id", "value", "datetime_local", "City", "location_name",
                 "sensor_name"]
+_STATE = (
+    "location_id BIGINT, sensor_id BIGINT, observed_at TIMESTAMP, run_id STRING, value DOUBLE, "
+    "datetime_local STRING, City STRING, location_name STRING, sensor_name STRING")
+
+
+def _sensor_table(spark: SparkSession, output: str) -> Ledger:
+    return Ledger(spark, output, _STATE,
+                  lambda rows: pick_one(rows, ["location_id", "sensor_id"], _STATE_ORDER))
 
 
 def stream_sensor_state(spark: SparkSession, source: str, checkpoint: str, output: str,
@@ -151,10 +162,10 @@ def stream_sensor_state(spark: SparkSession, source: str, checkpoint: str, outpu
     """Each sensor's latest measurement, kept in the streaming state store.
 
     A streaming aggregation holds one row per sensor (the greatest
-    observed time, then run, then value) across restarts; each batch adds the
-    sensors it touched to ``output``, and ``read_sensor_state`` takes each
-    sensor's newest row. A reading that arrives late but is dated earlier never
-    wins the aggregation.
+    observed time, then run, then value) across restarts. Each batch brings the
+    sensors it touched up to date in ``output``, which is merged to one row per
+    sensor every few batches. A reading that arrives late but is dated earlier
+    never wins.
     """
     stream = _source(spark, source, schemas.HISTORY, files_per_batch)
     timed = stream.withColumn("observed_at", utc_instant("datetime_utc")).filter(
@@ -162,29 +173,33 @@ def stream_sensor_state(spark: SparkSession, source: str, checkpoint: str, outpu
     best = F.max(F.struct(*[F.col(c) for c in _STATE_ORDER])).alias("_best")
     state = timed.groupBy("location_id", "sensor_id").agg(best).select(
         "location_id", "sensor_id", *[F.col("_best")[c].alias(c) for c in _STATE_ORDER])
-    writer = state.writeStream.outputMode("update").foreachBatch(
-        lambda changed, epoch_id: write_epoch(changed, output, epoch_id))
+    writer = state.writeStream.outputMode("update").foreachBatch(_sensor_table(spark, output).add)
     return _start(writer, checkpoint, available_now)
 
 
 def read_sensor_state(spark: SparkSession, output: str) -> DataFrame:
-    """The current state: each sensor's row from the last batch that touched it."""
-    return pick_one(spark.read.parquet(output), ["location_id", "sensor_id"],
-                    ["epoch"]).select(*STATE_COLUMNS)
+    """The current state, one row per sensor."""
+    return _sensor_table(spark, output).read().select(*STATE_COLUMNS)
 
 
 # ------------------------------------------------------------ city windows
 
 _SEEN = T.StructType([T.StructField("location_id", T.LongType()),
                       T.StructField("sensor_id", T.LongType()),
-                      T.StructField("datetime_utc", T.StringType()),
-                      T.StructField("month", T.StringType())])
+                      T.StructField("datetime_utc", T.StringType())])
 _WINDOW_DELTA = T.StructType([
     T.StructField("City", T.StringType()), T.StructField("parameter", T.StringType()),
     T.StructField("unit", T.StringType()), T.StructField("window_start", T.TimestampType()),
     T.StructField("n", T.LongType()), T.StructField("total", T.DoubleType())])
 
 
+def _window_totals(spark: SparkSession, output: str) -> Ledger:
+    return Ledger(spark, output, _WINDOW_DELTA,
+                  lambda rows: rows.groupBy("City", "parameter", "unit", "window_start").agg(
+                      F.sum("n").alias("n"), F.sum("total").alias("total")),
+                  period_of("window_start"))
+
+
 def stream_city_windows(spark: SparkSession, source: str, checkpoint: str, seen: str,
                         output: str, files_per_batch: int = 1,
                         available_now: bool = True) -> StreamingQuery:
@@ -197,6 +212,9 @@ def stream_city_windows(spark: SparkSession, source: str, checkpoint: str, seen:
     batch adds its new measurements' counts and sums to the ``output`` ledger,
     whatever hour they fall in, and ``read_city_windows`` totals them.
     """
+    known = Ledger(spark, seen, _SEEN, lambda keys: keys, month_of("datetime_utc"))
+    totals = _window_totals(spark, output)
+
     def process(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.filter(F.col("datetime_utc").isNotNull())
         arrival = Window.partitionBy(*MEASUREMENT_KEY).orderBy(
@@ -204,23 +222,18 @@ def stream_city_windows(spark: SparkSession, source: str, checkpoint: str, seen:
             F.col("City").desc_nulls_last(), F.col("sensor_name").desc_nulls_last())
         first = (rows.select(*MEASUREMENT_KEY, "run_id", "value", "City", "sensor_name")
                  .withColumn("_arrival", F.row_number().over(arrival))
-                 .filter(F.col("_arrival") == 1).drop("_arrival", "run_id")
-                 .withColumn("month", F.when(F.col("datetime_utc").rlike(r"^\d{4}-\d{2}-"),
-                                             F.substring("datetime_utc", 1, 7)).otherwise("other")))
-        earlier = before_epoch(read_or_none(spark, seen, with_epoch(_SEEN)), epoch_id)
-        new = first
-        if earlier is not None:
-            months = [row.month for row in first.select("month").distinct().collect()]
-            new = first.join(earlier.filter(F.col("month").isin(months)), MEASUREMENT_KEY, "left_anti")
-        new = new.persist()
-        write_epoch(new.select(*MEASUREMENT_KEY, "month"), seen, epoch_id, "month")
+                 .filter(F.col("_arrival") == 1).drop("_arrival", "run_id"))
+        months = [row.month for row in
+                  rows.select(month_of("datetime_utc").alias("month")).distinct().collect()]
+        new = first.join(known.read(epoch_id, months), MEASUREMENT_KEY, "left_anti").persist()
+        known.add(new, epoch_id)
         timed = new.withColumn("_at", utc_instant("datetime_utc")).filter(F.col("_at").isNotNull())
         delta = (timed.select("City", parameter_of("sensor_name").alias("parameter"),
                               unit_of("sensor_name").alias("unit"),
                               utc_hour("_at").alias("window_start"), "value")
                  .groupBy("City", "parameter", "unit", "window_start")
                  .agg(F.count("value").alias("n"), F.sum("value").alias("total")))
-        write_epoch(delta, output, epoch_id)
+        totals.add(delta, epoch_id)
         new.unpersist()
 
     stream = _source(spark, source, schemas.HISTORY, files_per_batch)
@@ -228,11 +241,9 @@ def stream_city_windows(spark: SparkSession, source: str, checkpoint: str, seen:
 
 
 def read_city_windows(spark: SparkSession, output: str) -> DataFrame:
-    deltas = spark.read.schema(with_epoch(_WINDOW_DELTA)).parquet(output)
-    return (deltas.groupBy("City", "parameter", "unit", "window_start")
-            .agg(F.sum("n").alias("n"), F.sum("total").alias("_total"))
-            .select("City", "parameter", "unit", "window_start", "n",
-                    F.when(F.col("n") > 0, F.col("_total") / F.col("n")).alias("avg_value")))
+    return _window_totals(spark, output).read().select(
+        "City", "parameter", "unit", "window_start", "n",
+        F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("avg_value"))
 
 
 # --------------------------------------------------------- failure monitor
@@ -240,28 +251,33 @@ def read_city_windows(spark: SparkSession, output: str) -> DataFrame:
 _CLASSIFIED = T.StructType([T.StructField("response_id", T.LongType()),
                             T.StructField("run_id", T.StringType()),
                             T.StructField("location_id", T.LongType()),
-                            T.StructField("kind", T.StringType())])
+                            T.StructField("kind", T.StringType()),
+                            T.StructField("fetched_at", T.TimestampType())])
+
+
+def _responses_seen(spark: SparkSession, output: str) -> Ledger:
+    return Ledger(spark, output, _CLASSIFIED, lambda rows: rows.dropDuplicates(["response_id"]),
+                  period_of("fetched_at"))
 
 
 def stream_failure_monitor(spark: SparkSession, source: str, checkpoint: str, output: str,
                            files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Classify arriving responses, however late they come.
 
-    Each batch's classified responses go to a ledger partition keyed by the
-    batch id; ``read_failure_counts`` counts re-delivered copies once.
+    Each batch adds its classified responses to ``output``; ``read_failure_counts``
+    counts re-delivered copies once.
     """
     stream = _source(spark, source, schemas.LATEST_RESPONSES, files_per_batch)
-    classified = classify_latest(stream).select("response_id", "run_id", "location_id", "kind")
+    classified = classify_latest(stream).select(*_CLASSIFIED.names)
+    seen = _responses_seen(spark, output)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch.dropDuplicates(["response_id"]), output, epoch_id)
+        seen.add(batch.dropDuplicates(["response_id"]), epoch_id)
 
     return _start(classified.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
 def read_failure_counts(spark: SparkSession, output: str) -> DataFrame:
-    seen = spark.read.schema(with_epoch(_CLASSIFIED)).parquet(output).drop("epoch")
-    once = seen.dropDuplicates(["response_id"])
-    return (once.filter(F.col("kind") != OK).groupBy("run_id", "kind")
+    return (_responses_seen(spark, output).read().filter(F.col("kind") != OK).groupBy("run_id", "kind")
             .agg(F.count("*").alias("n_responses"),
                  F.count_distinct("location_id").alias("n_locations")))
