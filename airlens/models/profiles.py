@@ -11,10 +11,9 @@
   judges.
 """
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,52 +24,68 @@ from airlens.operators.history import dedup_measurements
 from airlens.functions import utc_instant
 from airlens.session import stored
 
+#: Sensor names with a place of their own in a location's profile, and places for all others.
+OWN_PLACES, SHARED_PLACES = 128, 32
 
-def location_profiles(history: DataFrame) -> tuple[DataFrame, list[str]]:
-    """One row per location with its mean level per sensor name.
 
-    The names (a parameter and its unit) become columns; their list is bounded by
-    the parameters the network measures, so pivoting on it stays narrow.
+def location_profiles(history: DataFrame) -> tuple[DataFrame, int]:
+    """(location_id, profile, n_measurements) and the length of the profiles.
+
+    A profile says for each sensor name (a parameter and its unit) how far the
+    location's mean level lies from that of all locations, in standard deviations;
+    a name that the location lacks counts as average. Names are free text: the
+    ``OWN_PLACES`` that most locations have get a place of their own, and rarer ones
+    share ``SHARED_PLACES`` by their hash. Locations without an id are left out.
     """
-    m = (measurements(history, ["sensor_name"]).filter(F.col("value").isNotNull())
+    m = (measurements(history, ["sensor_name"])
+         .filter(F.col("value").isNotNull() & F.col("location_id").isNotNull())
          .withColumn("pair", F.coalesce("sensor_name", F.lit("unnamed"))))
-    per_pair = m.groupBy("location_id", "pair").agg(F.avg("value").alias("level"),
-                                                     F.count("*").alias("n"))
-    per_pair = stored(per_pair, "profiles")  # a few rows per location, read several times
-    pairs = sorted(r.pair for r in per_pair.select("pair").distinct().collect())
-    wide = per_pair.groupBy("location_id").pivot("pair", pairs).agg(F.first("level"))
-    counts = per_pair.groupBy("location_id").agg(F.sum("n").alias("n_measurements"))
-    return wide.join(counts, "location_id"), pairs
+    levels = stored(m.groupBy("location_id", "pair").agg(
+        F.avg("value").alias("level"), F.count("*").alias("n")), "profiles")
+    spread = levels.groupBy("pair").agg(F.avg("level").alias("mean"), F.stddev_pop("level").alias("std"),
+                                        F.count("*").alias("n_locations"))
+    common = [(row.pair, place) for place, row in enumerate(
+        spread.orderBy(F.desc("n_locations"), "pair").limit(OWN_PLACES).collect())]
+    length = len(common) + (SHARED_PLACES if len(common) == OWN_PLACES else 0)
+    own = levels.sparkSession.createDataFrame(common, "pair string, place int")
+    shared = F.lit(OWN_PLACES) + F.pmod(F.xxhash64("pair"), F.lit(SHARED_PLACES)).cast("int")
+    placed = (spread.join(F.broadcast(own), "pair", "left")  # at most OWN_PLACES rows
+              .withColumn("place", F.coalesce("place", shared)))
+    score = F.when(F.col("std") > 0, (F.col("level") - F.col("mean")) / F.col("std")).otherwise(0.0)
+    scores = (levels.join(placed, "pair").groupBy("location_id", "place")
+              .agg(F.sum(score).alias("score"), F.sum("n").alias("n"))
+              .groupBy("location_id")
+              .agg(F.map_from_entries(F.collect_list(F.struct("place", "score"))).alias("scores"),
+                   F.sum("n").alias("n_measurements")))
+    profile = F.transform(F.sequence(F.lit(0), F.lit(max(length, 1) - 1)),
+                          lambda place: F.coalesce(F.try_element_at("scores", place), F.lit(0.0)))
+    return scores.select("location_id", profile.alias("profile"), "n_measurements"), length
 
 
 def location_clusters(history: DataFrame, k: int = 4, seed: int = 7,
                       max_iter: int = 30) -> DataFrame:
-    """Cluster locations by standardised profile; missing pairs take the mean.
+    """Cluster locations by their profile; see ``location_profiles``.
 
-    Returns location_id, cluster, distance (to its centre in standardised
-    units) and the number of measurements behind the profile.
+    Returns location_id, cluster, distance (to its centre, in standard deviations)
+    and the number of measurements behind the profile. Without measurements there
+    are no rows.
     """
-    wide, pairs = location_profiles(history)
-    cols = [f"f{i}" for i in range(len(pairs))]
-    renamed = wide.toDF("location_id", *cols, "n_measurements")
-    means = renamed.select(*[F.avg(c).alias(c) for c in cols]).first().asDict()
-    filled = renamed.fillna({c: (means[c] if means[c] is not None else 0.0) for c in cols})
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=cols, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster"),
-    ])
-    model = pipeline.fit(filled)
-    centers = model.stages[-1].clusterCenters()
-    scored = model.transform(filled)
-    centre = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
-    feats = vector_to_array("features")
-    diff = F.transform(F.arrays_zip(feats.alias("x"), F.element_at(centre, F.col("cluster") + 1)
-                                    .alias("c")),
-                       lambda z: (z["x"] - z["c"]) * (z["x"] - z["c"]))
-    dist = F.sqrt(F.aggregate(diff, F.lit(0.0), lambda a, b: a + b))
-    return scored.select("location_id", F.col("cluster").cast("int"),
-                         dist.alias("distance"), "n_measurements")
+    profiles, length = location_profiles(history)
+    profiles = stored(profiles, "location-profiles")  # read in every iteration
+    if not length:
+        return profiles.select("location_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"),
+                               "n_measurements")
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, predictionCol="cluster").fit(
+        profiles.select(array_to_vector("profile").alias("features")))
+    centres = profiles.sparkSession.createDataFrame(
+        [(i, [float(x) for x in centre]) for i, centre in enumerate(model.clusterCenters())],
+        "cluster int, centre array<double>")
+    squares = F.zip_with("profile", "centre", lambda x, c: (x - c) * (x - c))
+    return (model.transform(profiles.withColumn("features", array_to_vector("profile")))
+            .join(F.broadcast(centres), "cluster")  # k rows
+            .select("location_id", "cluster",
+                    F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)).alias("distance"),
+                    "n_measurements"))
 
 
 def level_forecast(history: DataFrame, lags: int = 3) -> DataFrame:

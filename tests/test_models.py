@@ -1,8 +1,11 @@
 """Model queries: nearest-centre assignment and held-out forecast accuracy."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from airlens import schemas
 from airlens.models import profiles
+from airlens.operators import analytics
 from airlens.tables import load
 from tests.conftest import data_folder
 
@@ -15,22 +18,38 @@ def test_clusters_cover_every_location(spark):
     assert out.filter(F.col("cluster").isNull() | (F.col("distance") < 0)).count() == 0
 
 
-def test_forecast_beats_a_flat_guess_on_held_out_days(spark):
-    h = load(spark, data_folder("sf0.01"), "readings_history")
-    held_out = "2025-08-25T00:00:00Z"
-    train = h.filter(F.col("datetime_utc") < held_out)
-    fc = profiles.level_forecast(train)
-    actual = (load(spark, data_folder("sf0.01"), "readings_history")
-              .filter(F.col("datetime_utc").startswith("2025-08-25")))
-    from airlens.operators.analytics import city_daily_levels
-    truth = city_daily_levels(actual).select("City", "parameter", "unit",
-                                             F.col("day").alias("forecast_day"),
-                                             F.col("avg_value").alias("truth"))
-    joined = fc.join(truth, ["City", "parameter", "unit", "forecast_day"])
-    errs = joined.select(F.avg(F.abs(F.col("forecast") - F.col("truth"))).alias("model"),
-                         F.avg(F.abs(F.lit(0.0) - F.col("truth"))).alias("zero")).first()
-    assert joined.count() > 0
-    assert errs.model < errs.zero
+@pytest.mark.parametrize("places", [128, 1])
+def test_clusters_tell_clean_from_dirty_locations(spark, monkeypatch, places):
+    monkeypatch.setattr(profiles, "OWN_PLACES", places)
+    rows = [(location, "x", "A", sensor, name, f"2025-09-0{day}T00:00:00Z", None,
+             (5.0 if location % 2 else 80.0) + location / 10 + day, "1")
+            for location in range(12) for day in (1, 2)
+            for sensor, name in enumerate(["pm25 µg/m³", "co ppb", None][:2 + location % 3 // 2])]
+    rows.append((None, "x", "A", 1, "co ppb", "2025-09-01T00:00:00Z", None, 1.0, "1"))
+    found = profiles.location_clusters(spark.createDataFrame(rows, schemas.HISTORY), k=2).collect()
+    clusters = {row.location_id: row.cluster for row in found}
+    assert clusters.keys() == set(range(12))
+    assert all((clusters[i] == clusters[0]) == (i % 2 == 0) for i in clusters)
+    assert all(row.distance < 2 and row.n_measurements in (4, 6) for row in found)
+
+
+def test_no_measurements_give_no_clusters(spark):
+    assert profiles.location_clusters(spark.createDataFrame([], schemas.HISTORY)).count() == 0
+
+
+def test_forecast_beats_the_last_level_on_held_out_days(spark):
+    history = load(spark, data_folder("sf0.01"), "readings_history")
+    truth = analytics.city_daily_levels(history).select(
+        "City", "parameter", "unit", F.col("day").alias("forecast_day"), F.col("avg_value").alias("truth"))
+    model = flat = 0.0
+    for day in ("2025-08-23", "2025-08-24", "2025-08-25"):
+        forecast = profiles.level_forecast(history.filter(F.col("datetime_utc") < day))
+        errors = forecast.join(truth.filter(F.col("forecast_day") == day),
+                               ["City", "parameter", "unit", "forecast_day"]).select(
+            F.sum(F.abs(F.col("forecast") - F.col("truth"))).alias("model"),
+            F.sum(F.abs(F.col("last_level") - F.col("truth"))).alias("flat")).first()
+        model, flat = model + errors.model, flat + errors.flat
+    assert model < flat
 
 
 def test_anomaly_baseline_uses_only_the_past(spark):
