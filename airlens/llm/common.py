@@ -4,11 +4,11 @@ import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-
 def extended(frame: DataFrame, **columns: str) -> StructType:
     """The schema of ``frame`` with further columns, given by name and type."""
     return StructType([*frame.schema.fields, *StructType.fromDDL(
@@ -25,6 +25,15 @@ def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], pa.Record
     return frame.mapInArrow(run, schema)
 
 
+#: Characters of one text that a sample for fitting holds at most.
+SAMPLED_CHARACTERS = 50_000
+
+
+def sampled_text() -> Column:
+    """``text`` as the driver may collect it into a sample; scoring always reads whole texts."""
+    return F.substring("text", 1, SAMPLED_CHARACTERS).alias("text")
+
+
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The texts of a batch; a null counts as the empty text."""
     return [text or "" for text in batch.column(column).to_pylist()]

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from airlens.llm.common import map_batches, texts_of
+from airlens.llm.common import map_batches, sampled_text, texts_of
 
 #: Usual notices by SPDX name of the licence family; reserved rights have no such name.
 NOTICES = {
@@ -257,9 +257,10 @@ class Classifier:
 def train(documents: DataFrame, sample_texts: int = 300, paragraphs: int = 1_500) -> Classifier:
     """Fit the classifier; ``sample_texts`` texts show what other prose looks like.
 
-    Up to ``paragraphs`` of them are used, without those that hold most of a notice.
+    Up to ``paragraphs`` of them are used, without those that hold most of a notice. Of
+    a very long text, the sample holds ``SAMPLED_CHARACTERS``.
     """
-    rows = documents.select("text").where("text IS NOT NULL").take(sample_texts)
+    rows = documents.where("text IS NOT NULL").select(sampled_text()).take(sample_texts)
     other = []
     for text in (row.text.split("\n") for row in rows):
         lines = [words_of(line) for line in text]

@@ -14,7 +14,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from airlens.llm.common import Cache, map_batches, texts_of
+from airlens.llm.common import Cache, map_batches, sampled_text, texts_of
 
 #: A space and what belongs to it. The encoder puts back the space left out of the group.
 PART = re.compile(" ( *[^ ]*)")
@@ -62,10 +62,11 @@ def frequent_parts(documents: DataFrame, model_path: str, sample_texts: int = 2_
                    entries: int = 50_000) -> dict[str, int]:
     """Token counts of up to ``entries`` parts that are common in ``sample_texts`` texts.
 
+    Of a very long text, the sample holds ``SAMPLED_CHARACTERS``.
     The table only saves work: any sample gives the same counts of documents.
     """
     counts: Counter[str] = Counter()
-    for row in documents.select("text").take(sample_texts):
+    for row in documents.select(sampled_text()).take(sample_texts):
         counts.update(part for part in parts_of(row.text or "") if len(part) <= 64)
     lengths = _lengths(model_path)
     return {part: lengths.encode_part(part) for part, _ in counts.most_common(entries)}

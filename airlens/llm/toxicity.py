@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlens.llm.common import extended, map_batches
+from airlens.llm.common import extended, map_batches, sampled_text
 
 WINDOW, STRIDE = 32, 24
 WORD_SLOTS, RUN_SLOTS = 1 << 15, 1 << 15
@@ -282,13 +282,14 @@ def learn(documents: DataFrame, labels: DataFrame, per_class: int = 1_500) -> Ne
     """Fit a network to up to ``per_class`` toxic and as many clean labelled texts.
 
     Held-out labels are never used. The texts are those whose ids hash lowest, a
-    sample independent of their content. None if either class has no text.
+    sample independent of their content. A very long text takes part with its first
+    ``SAMPLED_CHARACTERS``, so the sample fits the driver. None if either class has no text.
     """
     usable = labels.where("doc_id IS NOT NULL").where(~is_held_out("doc_id"))
     order = F.xxhash64("doc_id")
     toxic, clean = (usable.where(F.col("toxic") == value).select("doc_id", "toxic")
                     .orderBy(order, "doc_id").limit(per_class) for value in (1, 0))
-    rows = (documents.select("doc_id", "text")
+    rows = (documents.select("doc_id", sampled_text())
             .join(F.broadcast(toxic.union(clean)), "doc_id").collect())
     rows.sort(key=lambda row: (row.doc_id, row.text or ""))
     marks = np.array([row.toxic for row in rows])

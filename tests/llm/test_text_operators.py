@@ -14,7 +14,7 @@ import tokenizers
 import xxhash
 
 import corpus_pipeline
-from airlens.llm import (byte_bpe, licences, packing, queries, repeats, sharding, simhash, token_counts,
+from airlens.llm import (byte_bpe, common, licences, packing, queries, repeats, sharding, simhash, token_counts,
                          toxicity)
 from airlens.llm.common import tokenizer_file
 from airlens.llm.components import connected_components
@@ -350,3 +350,12 @@ def test_packed_sequences_hold_the_tokens_of_whole_documents(spark, texts, scrat
         found.setdefault(row.doc_id, []).extend(row.ids)
     assert found == {i: [*library.encode(text or "", add_special_tokens=False).ids, 2]
                      for i, text in enumerate(texts)}
+
+
+def test_very_long_texts_are_sampled_in_part_but_counted_whole(spark, monkeypatch):
+    monkeypatch.setattr(common, "SAMPLED_CHARACTERS", 20)
+    frame = spark.createDataFrame([(1, "word " * 5_000), (2, None)], "doc_id long, text string")
+    assert max(len(row.text or "") for row in frame.select(common.sampled_text()).collect()) == 20
+    encoder = sentencepiece.SentencePieceProcessor(model_file=common.tokenizer_file("piece_bpe_32k.model"))
+    found = token_counts.count_tokens(frame, common.tokenizer_file("piece_bpe_32k.model")).collect()
+    assert {row.doc_id: row.n_tokens for row in found} == {1: len(encoder.encode("word " * 5_000)), 2: 0}
