@@ -13,10 +13,10 @@ from airlens.functions.times import (
     utc_hour,
     utc_instant,
 )
-from airlens.functions.select import newest, pick_one
+from airlens.functions.select import first_of_each, mark_first, newest, pick_one
 
 __all__ = [
     "parameter_of", "unit_of",
     "utc_instant", "utc_day", "utc_hour", "run_instant", "offset_minutes", "local_hour",
-    "pick_one", "newest",
+    "pick_one", "first_of_each", "mark_first", "newest",
 ]
