@@ -4,7 +4,7 @@ coverage and hours above a limit."""
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.functions import parameter_of, run_instant, unit_of, utc_instant
+from airlens.functions import first_of_each, parameter_of, run_instant, unit_of, utc_instant
 from airlens.operators.alerts import usable_limits
 from airlens.operators.readings import watched_sensors
 from airlens.operators.series import hourly_series_filled
@@ -67,14 +67,11 @@ def sensor_labels(history: DataFrame) -> DataFrame:
 
     Ties go to the newest run, the greatest value, then the smallest texts.
     """
-    rows = history.select(*SENSOR, "City", "sensor_name", F.struct(
-        utc_instant("datetime_utc").alias("at"), "run_id", "value").alias("rank"))
-    rows = rows.filter(F.col("rank.at").isNotNull())
-    label = F.struct(F.col("City").isNull().alias("a"), "City",
-                     F.col("sensor_name").isNull().alias("b"), "sensor_name")
-    best = (rows.groupBy(*SENSOR, "rank").agg(F.min(label).alias("label"))
-            .groupBy(*SENSOR).agg(F.max_by("label", "rank").alias("label")))
-    return best.select(*SENSOR, "label.City", "label.sensor_name")
+    rows = history.select(*SENSOR, "City", "sensor_name", utc_instant("datetime_utc").alias("at"), "run_id", "value")
+    order = [*(F.desc_nulls_last(name) for name in ("at", "run_id", "value")),
+             F.asc_nulls_last("City"), F.asc_nulls_last("sensor_name")]
+    return first_of_each(rows.filter(F.col("at").isNotNull()), SENSOR, [], order).select(
+        *SENSOR, "City", "sensor_name")
 
 
 def city_exceedance_hours(history: DataFrame, limits: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ def hourly_series_filled(history: DataFrame, max_age_hours: int = 48) -> DataFra
 
     Measurements dated after their run, or more than ``max_age_hours`` before
     it, are dropped first. Per sensor the series runs from its first to its
-    last measured hour; each gap between two measured hours is generated from
-    that pair alone (a ``sequence`` over the gap), so no step needs more than
-    two neighbouring rows of a series.
+    last measured hour; each measured hour and the gap after it are generated from
+    that hour and the next measured one alone (a ``sequence`` over the gap), so no step
+    needs more than two neighbouring rows of a series.
     """
     keys = ["location_id", "sensor_id"]
     age = F.unix_seconds(run_instant("run_id")) - F.unix_seconds(utc_instant("datetime_utc"))
@@ -27,19 +27,13 @@ def hourly_series_filled(history: DataFrame, max_age_hours: int = 48) -> DataFra
     order = Window.partitionBy(*keys).orderBy("hour")
     paired = (hourly.withColumn("_next_hour", F.lead("hour").over(order))
               .withColumn("_next_value", F.lead("value").over(order)))
-    h0 = F.unix_seconds("hour")
-    span = F.unix_seconds("_next_hour") - h0
-    gap_hours = F.when(F.col("_next_hour").isNotNull(),
-                       F.sequence(F.lit(1), (span / HOUR_SECONDS).cast("int") - 1))
-    measured = paired.select(*keys, "hour", "value", F.lit("measured").alias("source"))
-    gaps = paired.filter(F.col("_next_hour").isNotNull() & (span > HOUR_SECONDS)).select(
-        *keys, "hour", "value", "_next_value", span.alias("_span"),
-        F.explode(gap_hours).alias("_k"))
+    span = F.unix_seconds("_next_hour") - F.unix_seconds("hour")
+    hours = F.sequence(F.lit(0), F.coalesce((span / HOUR_SECONDS).cast("int") - 1, F.lit(0)))
     step = F.col("_k") * HOUR_SECONDS
-    filled = gaps.select(
-        *keys,
-        F.timestamp_seconds(F.unix_seconds("hour") + step).alias("hour"),
-        (F.col("value") + (F.col("_next_value") - F.col("value")) * step / F.col("_span"))
-        .alias("value"),
-        F.lit("filled").alias("source"))
-    return measured.unionByName(filled)
+    measured = F.col("_k") == 0
+    between = F.col("value") + (F.col("_next_value") - F.col("value")) * step / F.col("_span")
+    return (paired.select(*keys, "hour", "value", "_next_value", span.alias("_span"),
+                          F.explode(hours).alias("_k"))
+            .select(*keys, F.timestamp_seconds(F.unix_seconds("hour") + step).alias("hour"),
+                    F.when(measured, F.col("value")).otherwise(between).alias("value"),
+                    F.when(measured, "measured").otherwise("filled").alias("source")))

@@ -51,3 +51,8 @@ def sorts_before_shuffle(lines):
 def test_dashboard_levels_shuffle_once(readings, plan):
     lines = plan(analytics.dashboard_levels(readings))
     assert shuffles(lines, "hashpartitioning") == 1 and not sorts_before_shuffle(lines)
+
+
+def test_hours_above_limits_do_not_shuffle_the_filled_series(readings, limits, plan):
+    lines = plan(coverage.city_exceedance_hours(readings, limits))
+    assert shuffles(lines) == 2 and not sorts_before_shuffle(lines)
