@@ -56,3 +56,10 @@ def test_dashboard_levels_shuffle_once(readings, plan):
 def test_hours_above_limits_do_not_shuffle_the_filled_series(readings, limits, plan):
     lines = plan(coverage.city_exceedance_hours(readings, limits))
     assert shuffles(lines) == 2 and not sorts_before_shuffle(lines)
+
+
+def test_snapshots_can_be_compressed_csv(spark, readings, scratch):
+    files.write_snapshot(readings, f"{scratch}/history", fmt="csv", compression="gzip")
+    assert glob.glob(f"{scratch}/history/run_id=*/*.csv.gz")
+    back = files.read_history(spark, f"{scratch}/history", fmt="csv").select(*readings.columns)
+    assert sorted(back.collect()) == sorted(readings.collect())
