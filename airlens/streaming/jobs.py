@@ -220,12 +220,14 @@ def stream_city_windows(spark: SparkSession, source: str, checkpoint: str, seen:
         arrival = Window.partitionBy(*MEASUREMENT_KEY).orderBy(
             F.col("run_id").asc(), F.col("value").desc_nulls_last(),
             F.col("City").desc_nulls_last(), F.col("sensor_name").desc_nulls_last())
+        sensor = MEASUREMENT_KEY[:2]  # both sides of the join are dealt by it, once
         first = (rows.select(*MEASUREMENT_KEY, "run_id", "value", "City", "sensor_name")
+                 .repartition(*sensor)
                  .withColumn("_arrival", F.row_number().over(arrival))
                  .filter(F.col("_arrival") == 1).drop("_arrival", "run_id"))
         months = [row.month for row in
                   rows.select(month_of("datetime_utc").alias("month")).distinct().collect()]
-        new = first.join(known.read(epoch_id, months), MEASUREMENT_KEY, "left_anti").persist()
+        new = first.join(known.read(epoch_id, months).repartition(*sensor), MEASUREMENT_KEY, "left_anti").persist()
         known.add(new, epoch_id)
         timed = new.withColumn("_at", utc_instant("datetime_utc")).filter(F.col("_at").isNotNull())
         delta = (timed.select("City", parameter_of("sensor_name").alias("parameter"),
