@@ -169,7 +169,8 @@ def stream_sensor_state(spark: SparkSession, source: str, checkpoint: str, outpu
     """
     stream = _source(spark, source, schemas.HISTORY, files_per_batch)
     timed = stream.withColumn("observed_at", utc_instant("datetime_utc")).filter(
-        F.col("observed_at").isNotNull())
+        F.col("observed_at").isNotNull()).select("location_id", "sensor_id", *_STATE_ORDER)
+    timed = timed.repartition("location_id", "sensor_id")  # no task sorts a large file's rows
     best = F.max(F.struct(*[F.col(c) for c in _STATE_ORDER])).alias("_best")
     state = timed.groupBy("location_id", "sensor_id").agg(best).select(
         "location_id", "sensor_id", *[F.col("_best")[c].alias(c) for c in _STATE_ORDER])
