@@ -63,3 +63,14 @@ def test_snapshots_can_be_compressed_csv(spark, readings, scratch):
     assert glob.glob(f"{scratch}/history/run_id=*/*.csv.gz")
     back = files.read_history(spark, f"{scratch}/history", fmt="csv").select(*readings.columns)
     assert sorted(back.collect()) == sorted(readings.collect())
+
+
+def test_edited_store_keeps_its_files(spark, readings, scratch):
+    store = HistoryStore(spark, f"{scratch}/store")
+    store.replace(readings)
+    store.edit(lambda history: history.replace("A", "B", "City"))
+    assert {(r.City, r.n) for r in store.read().groupBy("City").count().toDF("City", "n").collect()} == {("B", 8)}
+    store.add_runs(readings.filter("run_id = '20250301060000'"))
+    store.edit(lambda history: history.replace("A", "C", "City"))
+    assert {(r.City, r.n) for r in store.read().groupBy("City").count().toDF("City", "n").collect()} == {
+        ("B", 6), ("C", 2)}
