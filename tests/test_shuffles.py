@@ -74,3 +74,7 @@ def test_edited_store_keeps_its_files(spark, readings, scratch):
     store.edit(lambda history: history.replace("A", "C", "City"))
     assert {(r.City, r.n) for r in store.read().groupBy("City").count().toDF("City", "n").collect()} == {
         ("B", 6), ("C", 2)}
+
+
+def test_outliers_shuffle_once(readings, plan):
+    assert shuffles(plan(alerts.value_outliers(readings)), "hashpartitioning") == 1
