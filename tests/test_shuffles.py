@@ -78,3 +78,8 @@ def test_edited_store_keeps_its_files(spark, readings, scratch):
 
 def test_outliers_shuffle_once(readings, plan):
     assert shuffles(plan(alerts.value_outliers(readings)), "hashpartitioning") == 1
+
+
+def test_measurements_shuffle_once(readings, plan):
+    lines = plan(stored_history.dedup_history(readings))
+    assert shuffles(lines, "hashpartitioning") == 1 and not sorts_before_shuffle(lines)
