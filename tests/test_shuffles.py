@@ -83,3 +83,7 @@ def test_outliers_shuffle_once(readings, plan):
 def test_measurements_shuffle_once(readings, plan):
     lines = plan(stored_history.dedup_history(readings))
     assert shuffles(lines, "hashpartitioning") == 1 and not sorts_before_shuffle(lines)
+
+
+def test_episodes_shuffle_the_history_once(readings, limits, plan):
+    assert shuffles(plan(alerts.exceedance_episodes(readings, limits))) == 1
