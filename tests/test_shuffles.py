@@ -87,3 +87,9 @@ def test_measurements_shuffle_once(readings, plan):
 
 def test_episodes_shuffle_the_history_once(readings, limits, plan):
     assert shuffles(plan(alerts.exceedance_episodes(readings, limits))) == 1
+
+
+def test_paired_sensors_are_not_shuffled_to_be_joined(readings, plan):
+    lines = plan(analytics.sensor_agreement(readings))
+    assert shuffles(lines, "hashpartitioning") == 2  # the same one for both sides
+    assert not sorts_before_shuffle(lines)
