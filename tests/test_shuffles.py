@@ -93,3 +93,7 @@ def test_paired_sensors_are_not_shuffled_to_be_joined(readings, plan):
     lines = plan(analytics.sensor_agreement(readings))
     assert shuffles(lines, "hashpartitioning") == 2  # the same one for both sides
     assert not sorts_before_shuffle(lines)
+
+
+def test_filled_series_reads_the_history_once(readings, plan):
+    assert shuffles(plan(series.hourly_series_filled(readings)), "hashpartitioning") == 1
