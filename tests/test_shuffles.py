@@ -97,3 +97,7 @@ def test_paired_sensors_are_not_shuffled_to_be_joined(readings, plan):
 
 def test_filled_series_reads_the_history_once(readings, plan):
     assert shuffles(plan(series.hourly_series_filled(readings)), "hashpartitioning") == 1
+
+
+def test_anomaly_scores_shuffle_once(readings, plan):
+    assert shuffles(plan(profiles.anomaly_scores(readings)), "hashpartitioning") == 1
