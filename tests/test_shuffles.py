@@ -101,3 +101,7 @@ def test_filled_series_reads_the_history_once(readings, plan):
 
 def test_anomaly_scores_shuffle_once(readings, plan):
     assert shuffles(plan(profiles.anomaly_scores(readings)), "hashpartitioning") == 1
+
+
+def test_latest_measurements_are_dealt_before_they_are_sorted(readings, plan):
+    assert not sorts_before_shuffle(plan(stored_history.latest_per_sensor(readings)))
