@@ -105,3 +105,7 @@ def test_anomaly_scores_shuffle_once(readings, plan):
 
 def test_latest_measurements_are_dealt_before_they_are_sorted(readings, plan):
     assert not sorts_before_shuffle(plan(stored_history.latest_per_sensor(readings)))
+
+
+def test_trailing_means_shuffle_once(readings, plan):
+    assert shuffles(plan(analytics.rolling_24h_mean(readings)), "hashpartitioning") == 1
