@@ -109,3 +109,7 @@ def test_latest_measurements_are_dealt_before_they_are_sorted(readings, plan):
 
 def test_trailing_means_shuffle_once(readings, plan):
     assert shuffles(plan(analytics.rolling_24h_mean(readings)), "hashpartitioning") == 1
+
+
+def test_gas_levels_shuffle_the_history_once(readings, plan):
+    assert shuffles(plan(upkeep.common_unit_levels(readings))) == 1
