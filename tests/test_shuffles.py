@@ -113,3 +113,9 @@ def test_trailing_means_shuffle_once(readings, plan):
 
 def test_gas_levels_shuffle_the_history_once(readings, plan):
     assert shuffles(plan(upkeep.common_unit_levels(readings))) == 1
+
+
+def test_repeated_readings_are_dealt_before_they_are_combined(readings, plan):
+    lines = plan(stored_history.repeated_readings(readings))
+    last = max(i for i, line in enumerate(lines) if " Exchange " in line)
+    assert not any("Aggregate" in line for line in lines[last:])
