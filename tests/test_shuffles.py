@@ -119,3 +119,7 @@ def test_repeated_readings_are_dealt_before_they_are_combined(readings, plan):
     lines = plan(stored_history.repeated_readings(readings))
     last = max(i for i, line in enumerate(lines) if " Exchange " in line)
     assert not any("Aggregate" in line for line in lines[last:])
+
+
+def test_hourly_profile_does_not_sort_before_its_shuffle(readings, plan):
+    assert not sorts_before_shuffle(plan(analytics.hourly_profile(readings)))
