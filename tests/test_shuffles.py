@@ -3,6 +3,7 @@
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from airlens import schemas
 from airlens.models import profiles
@@ -53,6 +54,11 @@ def test_dashboard_levels_shuffle_once(readings, plan):
     assert shuffles(lines, "hashpartitioning") == 1 and not sorts_before_shuffle(lines)
 
 
+def test_levels_know_one_zero(readings):
+    lowest = analytics.dashboard_levels(readings.withColumn("value", F.lit(-0.0))).select("min_value")
+    assert {str(row.min_value) for row in lowest.collect()} == {"0.0"}
+
+
 def test_hours_above_limits_do_not_shuffle_the_filled_series(readings, limits, plan):
     lines = plan(coverage.city_exceedance_hours(readings, limits))
     assert shuffles(lines) == 2 and not sorts_before_shuffle(lines)
