@@ -1,6 +1,7 @@
 """How often statistics move the history between tasks, read from their plans."""
 
 import glob
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,3 +130,15 @@ def test_repeated_readings_are_dealt_before_they_are_combined(readings, plan):
 
 def test_hourly_profile_does_not_sort_before_its_shuffle(readings, plan):
     assert not sorts_before_shuffle(plan(analytics.hourly_profile(readings)))
+
+
+def dealt_by_location(lines):
+    """Whether the history's only shuffle keeps a location's readings side by side."""
+    dealt = [line for line in lines if "Exchange hashpartitioning(location_id" in line]
+    return len(dealt) == 1 and re.search(r"\(location_id#\d+L?, \d+\)", dealt[0]) is not None
+
+
+@pytest.mark.parametrize("statistic", [
+    stored_history.dedup_history,])
+def test_labelled_readings_are_dealt_by_location(readings, plan, statistic):
+    assert dealt_by_location(plan(statistic(readings)))
