@@ -98,8 +98,7 @@ def test_episodes_shuffle_the_history_once(readings, limits, plan):
 
 def test_paired_sensors_are_not_shuffled_to_be_joined(readings, plan):
     lines = plan(analytics.sensor_agreement(readings))
-    assert shuffles(lines, "hashpartitioning") == 2  # the same one for both sides
-    assert not sorts_before_shuffle(lines)
+    assert shuffles(lines, "hashpartitioning") == 1 and not sorts_before_shuffle(lines)
 
 
 def test_filled_series_reads_the_history_once(readings, plan):
@@ -142,3 +141,14 @@ def dealt_by_location(lines):
     stored_history.dedup_history, stored_history.latest_per_sensor, upkeep.common_unit_levels,])
 def test_labelled_readings_are_dealt_by_location(readings, plan, statistic):
     assert dealt_by_location(plan(statistic(readings)))
+
+
+def test_three_sensors_of_a_place_are_paired_without_a_join(spark, readings, plan):
+    """Readings made up for the test: sensors 1 to 3 measure 1, 2 and 3 times the day."""
+    first = readings.filter("sensor_id = 1").withColumn("value", F.dayofmonth(F.to_date(F.substring("datetime_utc", 1, 10))).cast("double"))
+    three = first.drop("sensor_id").crossJoin(spark.range(1, 4).toDF("sensor_id")).withColumn(
+        "value", F.col("value") * F.col("sensor_id")).select(*readings.columns)
+    pairs = analytics.sensor_agreement(three)
+    assert "Join" not in "".join(plan(analytics.sensor_agreement(readings)))
+    assert sorted((r.sensor_a, r.sensor_b, r.n, r.avg_a, r.avg_b, r.mean_abs_diff) for r in pairs.collect()) == [
+        (1, 2, 4, 2.5, 5.0, 2.5), (1, 3, 4, 2.5, 7.5, 5.0), (2, 3, 4, 5.0, 7.5, 2.5)]
