@@ -143,6 +143,15 @@ def test_labelled_readings_are_dealt_by_location(readings, plan, statistic):
     assert dealt_by_location(plan(statistic(readings)))
 
 
+@pytest.mark.parametrize("statistic", [
+    analytics.rolling_24h_mean])
+def test_series_are_shuffled_with_instants_instead_of_texts(readings, plan, statistic):
+    lines = plan(statistic(readings))
+    last = max(i for i, line in enumerate(lines) if " Exchange " in line)
+    sent = next(line for line in lines[last:] if "Project [" in line)
+    assert "AS observed_at" in sent and "struct(" not in sent
+
+
 def test_three_sensors_of_a_place_are_paired_without_a_join(spark, readings, plan):
     """Readings made up for the test: sensors 1 to 3 measure 1, 2 and 3 times the day."""
     first = readings.filter("sensor_id = 1").withColumn("value", F.dayofmonth(F.to_date(F.substring("datetime_utc", 1, 10))).cast("double"))
