@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from airlens.functions.windows import trailing_stats
 from airlens.operators.analytics import DAY_MICROS, measurements, timed_measurements
-from airlens.operators.history import dedup_measurements
-from airlens.functions import utc_instant
+from airlens.operators.history import sensor_values
 from airlens.session import stored
 
 #: Sensor names with a place of their own in a location's profile, and places for all others.
@@ -130,10 +129,7 @@ def anomaly_scores(history: DataFrame, window_days: int = 7, min_history: int =
     readings in the ``window_days`` before it (not including it); with fewer
     than ``min_history`` of them, or no spread, the score is null.
     """
-    m = (dedup_measurements(history, []).filter(F.col("value").isNotNull())
-         .select("location_id", "sensor_id", "value",
-                 utc_instant("datetime_utc").alias("observed_at"))
-         .filter(F.col("observed_at").isNotNull())
+    m = (sensor_values(history).filter(F.col("value").isNotNull())
          .withColumn("_t", F.unix_micros("observed_at")))
     base = trailing_stats(m, ["location_id", "sensor_id"], "_t", "value",
                           window_days * DAY_MICROS, include_current=False, prefix="b")
