@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.functions import run_instant, utc_hour, utc_instant
-from airlens.operators.history import dedup_measurements
+from airlens.operators.history import sensor_values
 
 HOUR_SECONDS = 3600
 
@@ -21,8 +21,8 @@ def hourly_series_filled(history: DataFrame, max_age_hours: int = 48) -> DataFra
     keys = ["location_id", "sensor_id"]
     age = F.unix_seconds(run_instant("run_id")) - F.unix_seconds(utc_instant("datetime_utc"))
     fresh = history.filter((age >= 0) & (age <= max_age_hours * HOUR_SECONDS))
-    kept = dedup_measurements(fresh, []).filter(F.col("value").isNotNull())
-    hourly = (kept.withColumn("hour", utc_hour(utc_instant("datetime_utc")))
+    kept = sensor_values(fresh).filter(F.col("value").isNotNull())
+    hourly = (kept.withColumn("hour", utc_hour("observed_at"))
               .groupBy(*keys, "hour").agg(F.avg("value").alias("value")))
     order = Window.partitionBy(*keys).orderBy("hour")
     paired = (hourly.withColumn("_next_hour", F.lead("hour").over(order))

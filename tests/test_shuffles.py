@@ -144,7 +144,7 @@ def test_labelled_readings_are_dealt_by_location(readings, plan, statistic):
 
 
 @pytest.mark.parametrize("statistic", [
-    profiles.anomaly_scores, analytics.rolling_24h_mean])
+    series.hourly_series_filled, profiles.anomaly_scores, analytics.rolling_24h_mean])
 def test_series_are_shuffled_with_instants_instead_of_texts(readings, plan, statistic):
     lines = plan(statistic(readings))
     last = max(i for i, line in enumerate(lines) if " Exchange " in line)
