@@ -138,7 +138,8 @@ def dealt_by_location(lines):
 
 
 @pytest.mark.parametrize("statistic", [
-    stored_history.dedup_history, stored_history.latest_per_sensor, upkeep.common_unit_levels,])
+    stored_history.dedup_history, stored_history.latest_per_sensor, upkeep.common_unit_levels,
+    analytics.hourly_profile])
 def test_labelled_readings_are_dealt_by_location(readings, plan, statistic):
     assert dealt_by_location(plan(statistic(readings)))
 
