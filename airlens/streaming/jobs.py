stream_city_windows: find a batch's new measurements once

Symptom: From its second batch on, stream_city_windows read the arriving readings and the earlier keys again and repeated both shuffles and the join.
Evidence: The new measurements are kept for two writes, but the first write went to the table of keys that they were read from, and Spark then drops what it had kept.
Fix: The totals are written first and the keys last, so nothing needs the kept rows after they are dropped.
Effect: at 1 GB of input CPU 3594 -> 2866 s, shuffle 12.26 -> 8.34 GB, spill 0.00 -> 0.00 GB, read 13.90 -> 13.12 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 17265 -> 12856 s, shuffle 65.62 -> 41.91 GB, spill 0.00 -> 0.00 GB, read 83.12 -> 78.50 GB, longest task 56 -> 52 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 3727 -> 2944 s, shuffle 12.63 -> 8.57 GB, spill 0.00 -> 0.00 GB, read 13.96 -> 13.27 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -229,7 +229,6 @@ def stream_city_windows(spark: SparkSession, source: str, checkpoint: str, seen:
         months = [row.month for row in
                   rows.select(month_of("datetime_utc").alias("month")).distinct().collect()]
         new = first.join(known.read(epoch_id, months).repartition(*sensor), MEASUREMENT_KEY, "left_anti").persist()
-        known.add(new, epoch_id)
         timed = new.withColumn("_at", utc_instant("datetime_utc")).filter(F.col("_at").isNotNull())
         delta = (timed.select("City", parameter_of("sensor_name").alias("parameter"),
                               unit_of("sensor_name").alias("unit"),
@@ -237,6 +236,8 @@ def stream_city_windows(spark: SparkSession, source: str, checkpoint: str, seen:
                  .groupBy("City", "parameter", "unit", "window_start")
                  .agg(F.count("value").alias("n"), F.sum("value").alias("total")))
         totals.add(delta, epoch_id)
+        # Last: writing to what ``new`` was read from drops its kept rows.
+        known.add(new, epoch_id)
         new.unpersist()
 
     stream = _source(spark, source, schemas.HISTORY, files_per_batch)
