@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlens.functions import run_instant, utc_hour, utc_instant
+from airlens.functions import run_instant, utc_instant
 from airlens.operators.history import sensor_values
 
 HOUR_SECONDS = 3600
@@ -17,13 +17,20 @@ def hourly_series_filled(history: DataFrame, max_age_hours: int = 48) -> DataFra
     last measured hour; each measured hour and the gap after it are generated from
     that hour and the next measured one alone (a ``sequence`` over the gap), so no step
     needs more than two neighbouring rows of a series.
+
+    Rows are sorted once, by hour. Means are taken over windows in that order, so a task
+    holds neither a table of all its hours nor a second sorted copy of them.
     """
     keys = ["location_id", "sensor_id"]
     age = F.unix_seconds(run_instant("run_id")) - F.unix_seconds(utc_instant("datetime_utc"))
-    fresh = history.filter((age >= 0) & (age <= max_age_hours * HOUR_SECONDS))
-    kept = sensor_values(fresh).filter(F.col("value").isNotNull())
-    hourly = (kept.withColumn("hour", utc_hour("observed_at"))
-              .groupBy(*keys, "hour").agg(F.avg("value").alias("value")))
+    fresh = (history.filter((age >= 0) & (age <= max_age_hours * HOUR_SECONDS))
+             .withColumn("run_id", F.col("run_id").try_cast("bigint")))  # all digits here, and smaller than text
+    kept = sensor_values(fresh, hourly=True).filter(F.col("value").isNotNull())
+    hour = Window.partitionBy(*keys, "hour").orderBy("observed_at")
+    whole = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    hourly = (kept.select(*keys, "hour", F.avg("value").over(whole).alias("value"),
+                          F.row_number().over(hour).alias("_place"))
+              .filter(F.col("_place") == 1).drop("_place"))
     order = Window.partitionBy(*keys).orderBy("hour")
     paired = (hourly.withColumn("_next_hour", F.lead("hour").over(order))
               .withColumn("_next_value", F.lead("value").over(order)))

@@ -116,6 +116,23 @@ def test_statistics_by_hand(spark):
     assert [(r.City, r.sensor_hours, r.sensor_hours_above, r.hours_above) for r in hours] == [("A", 5, 4, 4)]
 
 
+def test_hourly_means_count_each_measurement_once(spark):
+    """Readings made up for the test: copies, nulls, unreadable times and runs, and two sensors."""
+    run, late = "20250901060000", "20250901070000"
+    rows = history(spark, [
+        (run, 1, "2025-09-01T00:10:00Z", 1.0), (late, 1, "2025-09-01T00:10:00Z", 3.0),
+        (late, 1, "2025-09-01T00:10:00Z", 5.0), (late, 1, "2025-09-01T00:10:00Z", None),
+        (run, 1, "2025-09-01T00:50:00Z", 9.0), (run, 1, "2025-09-01T00:55:00Z", None),
+        (run, 1, "2025-09-01T01:00:00Z", 8.0), (late, 1, "2025-09-01T01:00:00Z", None),
+        (run, 1, "2025-09-01T02:59:59Z", 11.0), ("run", 1, "2025-09-01T03:00:00Z", 1.0),
+        (run, 1, "2025-09-01", 1.0), (run, 1, None, 1.0), (run, 2, "2025-09-01T05:00:00Z", None),
+        (run, 3, "2025-09-01T01:30:00Z", 4.0), (run, 3, "2025-09-01T06:30:00Z", 4.0)])
+    filled = series.hourly_series_filled(rows).orderBy("sensor_id", "hour").collect()
+    assert [(r.sensor_id, r.hour.hour, r.value, r.source) for r in filled] == [
+        (1, 0, 7.0, "measured"), (1, 1, 9.0, "filled"), (1, 2, 11.0, "measured"), (3, 1, 4.0, "measured")]
+    assert series.hourly_series_filled(rows.limit(0)).count() == 0
+
+
 def test_short_series_have_a_forecast(spark):
     days = [(f"202509{d:02}120000", 1, f"2025-09-{d:02}T00:00:00Z", 20.0) for d in range(1, 20)]
     short = history(spark, [("20250903120000", 2, "2025-09-03T00:00:00Z", 50.0)]).replace("A", "B", "City")

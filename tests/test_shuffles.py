@@ -105,6 +105,12 @@ def test_filled_series_reads_the_history_once(readings, plan):
     assert shuffles(plan(series.hourly_series_filled(readings)), "hashpartitioning") == 1
 
 
+def test_filled_series_sorts_the_history_once(readings, plan):
+    """Each further sort or table of hours would take memory beside the first."""
+    lines = plan(series.hourly_series_filled(readings))
+    assert sum("- Sort [" in line for line in lines) == 1 and "Aggregate" not in "".join(lines)
+
+
 def test_anomaly_scores_shuffle_once(readings, plan):
     assert shuffles(plan(profiles.anomaly_scores(readings)), "hashpartitioning") == 1
 
