city_exceedance_hours: group only the hours above a limit

Symptom: city_exceedance_hours kept and shuffled a group for every hour of every city and limit, so its tasks outgrew their memory and spilled.
Evidence: Only hours above a limit have to be told apart; the others are just counted, yet each had a group of its own before the second shuffle.
Fix: Hours within the limit share one group per city, parameter, unit and threshold.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3152 -> 2046 s, shuffle 7.96 -> 6.27 GB, spill 7.54 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 1745 -> 453 MB; at 6 GB of input CPU 16239 -> 11278 s, shuffle 38.89 -> 35.49 GB, spill 92.08 -> 19.87 GB, read 9.13 -> 9.13 GB, longest task 64 -> 43 s, peak JVM execution memory of a task 4563 -> 1107 MB; with hot keys, at 1 GB of input CPU 4295 -> 2695 s, shuffle 8.68 -> 7.03 GB, spill 23.22 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 49 -> 41 s, peak JVM execution memory of a task 2449 -> 503 MB.

@@ -82,7 +82,10 @@ def city_exceedance_hours(history: DataFrame, limits: DataFrame) -> DataFrame:
               .join(usable_limits(limits).distinct(), ["parameter", "unit"]))
     above = F.col("value") > F.col("threshold") + 1e-7
     keys = ["City", "parameter", "unit", "threshold"]
-    hours = series.groupBy(*keys, "hour").agg(F.count("*").alias("n"), F.count_if(above).alias("above"))
+    # Hours within the limit only need counting, so they share one group per key.
+    over = F.when(above, F.col("hour")).alias("over")
+    hours = series.groupBy(*keys, over).agg(F.count("*").alias("n"))
     return hours.groupBy(*keys).agg(
-        F.sum("n").alias("sensor_hours"), F.sum("above").alias("sensor_hours_above"),
-        F.count_if(F.col("above") > 0).alias("hours_above"))
+        F.sum("n").alias("sensor_hours"),
+        F.sum(F.when(F.col("over").isNotNull(), F.col("n")).otherwise(0)).alias("sensor_hours_above"),
+        F.count("over").alias("hours_above"))

@@ -5,6 +5,7 @@ import json
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from airlens import schemas
 from airlens.models.profiles import level_forecast
@@ -133,6 +134,19 @@ def test_hourly_means_count_each_measurement_once(spark):
     assert series.hourly_series_filled(rows.limit(0)).count() == 0
 
 
+def test_hours_above_limits_by_city(spark):
+    """Readings made up for the test: shared hours, a city without a name, and a sensor without a unit."""
+    run = "20250901060000"
+    rows = history(spark, [(run, s, f"2025-09-01T0{h}:00:00Z", v) for s, h, v in [
+        (1, 0, 10.0), (1, 1, 2.0), (1, 2, 10.0), (2, 1, 1.0), (2, 2, 9.0), (3, 4, 9.0), (4, 4, 99.0)]])
+    rows = (rows.withColumn("City", F.when(F.col("sensor_id") != 3, F.col("City")))
+            .withColumn("sensor_name", F.when(F.col("sensor_id") == 4, "pm25").otherwise(F.col("sensor_name"))))
+    limits = spark.createDataFrame([("pm25", "µg/m³", 8.0), ("pm25", "µg/m³", 50.0), ("co", "ppb", 1.0)], LIMITS)
+    found = coverage.city_exceedance_hours(rows.unionByName(rows), limits).collect()
+    assert sorted((r.City or "", r.threshold, r.sensor_hours, r.sensor_hours_above, r.hours_above) for r in found) == [
+        ("", 8.0, 1, 1, 1), ("", 50.0, 1, 0, 0), ("A", 8.0, 5, 3, 2), ("A", 50.0, 5, 0, 0)]
+
+
 def test_short_series_have_a_forecast(spark):
     days = [(f"202509{d:02}120000", 1, f"2025-09-{d:02}T00:00:00Z", 20.0) for d in range(1, 20)]
     short = history(spark, [("20250903120000", 2, "2025-09-03T00:00:00Z", 50.0)]).replace("A", "B", "City")

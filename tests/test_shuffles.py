@@ -65,6 +65,11 @@ def test_hours_above_limits_do_not_shuffle_the_filled_series(readings, limits, p
     assert shuffles(lines) == 2 and not sorts_before_shuffle(lines)
 
 
+def test_hours_within_a_limit_are_not_shuffled_one_by_one(readings, limits, plan):
+    lines = plan(coverage.city_exceedance_hours(readings, limits))
+    assert not any("Exchange hashpartitioning" in line and "hour#" in line for line in lines)
+
+
 def test_snapshots_can_be_compressed_csv(spark, readings, scratch):
     files.write_snapshot(readings, f"{scratch}/history", fmt="csv", compression="gzip")
     assert glob.glob(f"{scratch}/history/run_id=*/*.csv.gz")
