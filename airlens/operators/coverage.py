city_exceedance_hours: don't sort the filled series for its join

Symptom: Tasks of city_exceedance_hours filled their memory with the gap-filled series, about six times as many rows as were measured, and wrote part of it to disk.
Evidence: The series was sorted by sensor to be merged with one label row per sensor; over 12.7 million readings the run was stopped at its disk limit with 809 MB on disk, of which 630 were shuffled.
Fix: Labels are joined with the limits first, and these few rows per sensor are hashed in each task, so the series streams past them unsorted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3152 -> 2046 s, shuffle 7.96 -> 6.27 GB, spill 7.54 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 1745 -> 453 MB; at 6 GB of input CPU 16239 -> 11278 s, shuffle 38.89 -> 35.49 GB, spill 92.08 -> 19.87 GB, read 9.13 -> 9.13 GB, longest task 64 -> 43 s, peak JVM execution memory of a task 4563 -> 1107 MB; with hot keys, at 1 GB of input CPU 4295 -> 2695 s, shuffle 8.68 -> 7.03 GB, spill 23.22 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 49 -> 41 s, peak JVM execution memory of a task 2449 -> 503 MB.

@@ -78,8 +78,9 @@ def city_exceedance_hours(history: DataFrame, limits: DataFrame) -> DataFrame:
     """Hours of the gap-filled series that each City spent above each limit."""
     labels = sensor_labels(history).select("*", parameter_of("sensor_name").alias("parameter"),
                                            unit_of("sensor_name").alias("unit"))
-    series = (hourly_series_filled(history).join(labels, SENSOR)
-              .join(usable_limits(limits).distinct(), ["parameter", "unit"]))
+    limited = labels.join(usable_limits(limits).distinct(), ["parameter", "unit"])
+    # Hashing a few rows per sensor spares a sort of the filled series, the largest table here.
+    series = hourly_series_filled(history).join(limited.hint("shuffle_hash"), SENSOR)
     above = F.col("value") > F.col("threshold") + 1e-7
     keys = ["City", "parameter", "unit", "threshold"]
     # Hours within the limit only need counting, so they share one group per key.

@@ -65,6 +65,12 @@ def test_hours_above_limits_do_not_shuffle_the_filled_series(readings, limits, p
     assert shuffles(lines) == 2 and not sorts_before_shuffle(lines)
 
 
+def test_filled_series_is_not_sorted_to_be_joined(readings, limits, plan):
+    """Only the stored readings are sorted: once for the series, once for the labels."""
+    lines = plan(coverage.city_exceedance_hours(readings, limits))
+    assert sum("- Sort [" in line for line in lines) == 2
+
+
 def test_hours_within_a_limit_are_not_shuffled_one_by_one(readings, limits, plan):
     lines = plan(coverage.city_exceedance_hours(readings, limits))
     assert not any("Exchange hashpartitioning" in line and "hour#" in line for line in lines)
